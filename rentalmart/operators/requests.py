@@ -157,6 +157,16 @@ def checkout_rows(result: RequestResult) -> DataFrame:
 
 # ------------------------------------------------------------------ mixed logs
 
+def _stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` in shared storage and read it back.
+
+    Later steps then start from these files instead of recomputing the
+    lineage, and a lost executor only costs the step it was running.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def apply_requests(log: DataFrame, src: Sources, work_dir: str) -> RequestResult:
     """Apply checkouts and returns of ``log`` in request order against all rentals.
 
@@ -168,47 +178,57 @@ def apply_requests(log: DataFrame, src: Sources, work_dir: str) -> RequestResult
     ``unavailable`` when they fall while the copy is out and
     ``invalid_reference`` otherwise.
 
-    ``work_dir`` is a fresh folder in shared storage for intermediate levels.
+    ``work_dir`` is a fresh folder in shared storage; each step is written
+    there once and read back by the next.
     """
     spark = log.sparkSession
     reqs = requests_of(log, "checkout", "return")
-    co = _validity(reqs.where(F.col("kind") == "checkout").select(
-        "request_id", "requested_at", "customer_id", "inventory_id", "staff_id", "amount",
-        "rental_id"), src)
-    rt = reqs.where(F.col("kind") == "return").select("request_id", "requested_at", "rental_id")
+    rt = _stage(reqs.where(F.col("kind") == "return")
+                .select("request_id", "requested_at", "rental_id"), f"{work_dir}/returns")
+    first_return = rt.groupBy("rental_id").agg(F.min("request_id").alias("first_return"))
 
-    # Rentals present at the start: the first return of an open one closes it.
+    # Rentals present at the start. Only open ones can change, and only those
+    # named by a return need their state looked up.
     rentals = src.rental_distinct
-    first_return = rt.groupBy("rental_id").agg(F.min("request_id").alias("first_return"))
-    existing = (rentals.select("rental_id", "inventory_id", F.col("return_date").isNull().alias("open"))
-                .join(first_return, "rental_id", "left"))
+    open_start = _stage(
+        rentals.where(F.col("return_date").isNull()).join(first_return, "rental_id", "left"),
+        f"{work_dir}/open_at_start")
+    returned_state = _stage(
+        rentals.select("rental_id", F.col("return_date").isNull().alias("open"))
+        .join(rt.select("rental_id").distinct(), "rental_id", "left_semi")
+        .join(first_return, "rental_id", "left"), f"{work_dir}/returned_rentals")
+
     # A copy becomes free after the last first-return of its open rentals;
     # never, when one of them is not returned in the log.
-    free_from = (existing.where("open").groupBy("inventory_id")
+    free_from = (open_start.groupBy("inventory_id")
                  .agg(F.max(F.coalesce("first_return", F.lit(NEVER))).alias("free_from")))
-    co = co.join(free_from, "inventory_id", "left").withColumn(
-        "free_from", F.coalesce("free_from", F.lit(-1)))
+    co = _stage(
+        _validity(reqs.where(F.col("kind") == "checkout").select(
+            "request_id", "requested_at", "customer_id", "inventory_id", "staff_id", "amount",
+            "rental_id"), src)
+        .join(free_from, "inventory_id", "left")
+        .withColumn("free_from", F.coalesce("free_from", F.lit(-1))), f"{work_dir}/checkouts")
     live = co.where(F.col("request_id") > F.col("free_from"))
     valid = live.where("valid").select("inventory_id", "request_id", "rental_id")
 
-    # R(c): the first return of c's rental after c.
-    closes = (valid.select(F.col("request_id").alias("c"), "rental_id")
+    # closed_by: the first return of the checkout's rental after the checkout.
+    closes = (valid.select(F.col("request_id").alias("node"), "rental_id")
               .join(rt.select("rental_id", F.col("request_id").alias("q")), "rental_id")
-              .where(F.col("q") > F.col("c"))
-              .groupBy("c").agg(F.min("q").alias("closed_by")))
-    nodes = valid.join(closes, valid.request_id == closes.c, "left").select(
-        "inventory_id", F.col("request_id").alias("node"), "closed_by")
-    points = valid.select(F.col("inventory_id").alias("g"), F.col("request_id").alias("x"))
+              .where(F.col("q") > F.col("node"))
+              .groupBy("node").agg(F.min("q").alias("closed_by")))
+    nodes = _stage(valid.select("inventory_id", F.col("request_id").alias("node"))
+                   .join(closes, "node", "left"), f"{work_dir}/nodes")
+    points = nodes.select(F.col("inventory_id").alias("g"), F.col("node").alias("x"))
     probes = nodes.where(F.col("closed_by").isNotNull()).select(
         F.col("inventory_id").alias("g"), F.col("closed_by").alias("at"), F.col("node").alias("pid"))
     succ = next_after(points, probes)
     edges = nodes.join(succ, nodes.node == succ.pid, "left").select("node", F.col("found").alias("to"))
-    heads = valid.groupBy("inventory_id").agg(F.min("request_id").alias("node"))
-    rented_ids = chain_members(spark, edges, heads, work_dir).withColumn("rented", F.lit(True))
+    heads = nodes.groupBy("inventory_id").agg(F.min("node").alias("node"))
+    rented_nodes = _stage(chain_members(spark, edges, heads, work_dir).join(nodes, "node"),
+                          f"{work_dir}/rented")
 
     # Checkouts after the copy became free that were not rented: out or invalid.
-    rented_nodes = nodes.join(rented_ids, "node")
-    others = live.join(rented_ids, live.request_id == rented_ids.node, "left_anti")
+    others = live.join(rented_nodes.select(F.col("node").alias("request_id")), "request_id", "left_anti")
     prev = last_before(
         rented_nodes.select(F.col("inventory_id").alias("g"), F.col("node").alias("x")),
         others.select(F.col("inventory_id").alias("g"), F.col("request_id").alias("at"),
@@ -217,20 +237,21 @@ def apply_requests(log: DataFrame, src: Sources, work_dir: str) -> RequestResult
              .select(F.col("pid").alias("request_id"),
                      (F.col("found").isNotNull()
                       & (F.col("closed_by").isNull() | (F.col("closed_by") > F.col("pid")))).alias("covered")))
-
-    co_status = (co.join(rented_ids, co.request_id == rented_ids.node, "left")
+    rented_flag = rented_nodes.select(F.col("node").alias("request_id"), "closed_by",
+                                      F.lit(True).alias("rented"))
+    co_status = (co.join(rented_flag, "request_id", "left")
                  .join(cover, "request_id", "left")
                  .withColumn("status",
                              F.when(F.col("request_id") < F.col("free_from"), "unavailable")
                              .when(F.col("rented").isNotNull(), "rented")
                              .when(F.col("covered"), "unavailable")
                              .otherwise("invalid_reference")))
+    co_status = _stage(co_status.drop("copy_ok", "customer_ok"), f"{work_dir}/checkout_outcomes")
 
-    # Returns: of existing rentals, of rentals made in the log, or unknown.
+    # Returns: of rentals present at the start, of rentals made in the log, or unknown.
     made = (co_status.where(F.col("status") == "rented")
-            .join(closes, co_status.request_id == closes.c, "left")
             .select("rental_id", F.col("request_id").alias("made_by"), "closed_by"))
-    rt_status = (rt.join(existing.select("rental_id", "open", "first_return"), "rental_id", "left")
+    rt_status = (rt.join(returned_state, "rental_id", "left")
                  .join(made, "rental_id", "left")
                  .withColumn("status",
                              F.when(F.col("open").isNotNull(),
@@ -248,14 +269,11 @@ def apply_requests(log: DataFrame, src: Sources, work_dir: str) -> RequestResult
     # Rows: new rentals (closed when returned later in the log) and closed old ones.
     times = rt.select(F.col("request_id").alias("closed_by"), F.col("requested_at").alias("closed_at"))
     rented = co_status.where(F.col("status") == "rented")
-    new_rows = (rented.join(closes, rented.request_id == closes.c, "left")
-                .join(times, "closed_by", "left")
+    new_rows = (rented.join(times, "closed_by", "left")
                 .select("rental_id", F.col("requested_at").alias("rental_date"), "inventory_id",
                         "customer_id", "staff_id", F.col("closed_at").alias("return_date"),
                         F.coalesce("closed_at", "requested_at").alias("last_update")))
-    closed_old = (rentals.where(F.col("return_date").isNull())
-                  .join(first_return.where(F.col("first_return").isNotNull()), "rental_id")
-                  .join(times.withColumnRenamed("closed_by", "first_return"), "first_return")
+    closed_old = (open_start.join(times.withColumnRenamed("closed_by", "first_return"), "first_return")
                   .withColumn("return_date", F.col("closed_at"))
                   .withColumn("last_update", F.col("closed_at"))
                   .select(*RENTAL_COLUMNS))
