@@ -183,6 +183,51 @@ def build_mart(src: Sources) -> Mart:
     return Mart(place, store, film, date, fact_rental(src, place, store, film, date))
 
 
+def build_mart_staged(src: Sources, folder: str) -> Mart:
+    """The mart with its four dimensions written to ``folder`` first.
+
+    The fact table is then built against the written dimensions, so every
+    surrogate key is computed once and the fact plan joins plain scans.
+    """
+    spark = src.spark
+    dims = {"dim_place": dim_place(src), "dim_store": dim_store(src),
+            "dim_film": dim_film(src), "dim_date": dim_date(src)}
+    for name, df in dims.items():
+        df.to(MART_SCHEMAS[name]).write.parquet(f"{folder}/{name}")
+    read = {name: spark.read.schema(MART_SCHEMAS[name]).parquet(f"{folder}/{name}") for name in dims}
+    fact = fact_rental(src, read["dim_place"], read["dim_store"], read["dim_film"], read["dim_date"])
+    return Mart(read["dim_place"], read["dim_store"], read["dim_film"], read["dim_date"], fact)
+
+
+# ---------------------------------------------------------------- facts by natural values
+
+@dataclass(frozen=True)
+class FactRows:
+    """Fact rows carrying the natural values their keys stand for.
+
+    Surrogate keys are a one-to-one renaming of these values, so any report
+    through the keys equals the same report over this table; reports built
+    straight from the sources use it and skip assigning and joining keys.
+    """
+
+    facts: DataFrame       # rental_id, country, city, address, store_id, category, title, year, month, day, rental_count, amount
+    film_rows: DataFrame   # category, actors, title
+    places: DataFrame      # country, city, address
+
+
+def fact_values(src: Sources) -> FactRows:
+    rows = film_rows(src)
+    films = film_categories(src).join(rows.select("category", "title"), ["category", "title"], "left_semi")
+    copies = src.inventory.select("inventory_id", "film_id", "store_id").join(films, "film_id")
+    rentals = (src.rental_distinct.where(F.col("rental_date").isNotNull())
+               .select("rental_id", "inventory_id", "customer_id", *date_parts(), charge().alias("amount")))
+    facts = (rentals.join(copies, "inventory_id")
+             .join(customer_places(src), "customer_id")
+             .select("rental_id", "country", "city", "address", "store_id", "category", "title",
+                     "year", "month", "day", F.lit(1).cast("int").alias("rental_count"), "amount"))
+    return FactRows(facts, rows, place_rows(src))
+
+
 # ---------------------------------------------------------------- per-actor view
 
 def film_actor_names(dim_film_df: DataFrame) -> DataFrame:
@@ -202,6 +247,12 @@ def fact_by_actor(fact: DataFrame, dim_film_df: DataFrame) -> DataFrame:
         "rental_count", "amount")
 
 
+def title_actor_names(film_rows_df: DataFrame) -> DataFrame:
+    """(category, title, actor): the per-actor split of each film row, by natural key."""
+    pieces = film_rows_df.select("category", "title", F.explode(F.split("actors", ",")).alias("piece"))
+    return pieces.select("category", "title", F.trim("piece").alias("actor")).where(F.col("actor") != "")
+
+
 def actor_names(dim_film_df: DataFrame) -> DataFrame:
     """Distinct actor names of the per-actor view with the film rows naming each."""
     return film_actor_names(dim_film_df).groupBy("actor").agg(

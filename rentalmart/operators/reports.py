@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentalmart.operators.mart import Mart, fact_by_actor
+from rentalmart.operators.mart import FactRows, Mart, fact_by_actor, title_actor_names
 
 # Which dimension (and key) carries each attribute a report can group or filter by.
 ATTRIBUTES = {
@@ -37,22 +37,18 @@ def _named(where: str | Column | None) -> set[str]:
     return {w for w in re.findall(r"[A-Za-z_][A-Za-z_0-9]*", text) if w in ATTRIBUTES}
 
 
-def summarize(mart: Mart, by: Sequence[str], where: str | Column | None = None) -> DataFrame:
+def summarize(mart: Mart | FactRows, by: Sequence[str], where: str | Column | None = None) -> DataFrame:
     """Rentals (sum of rental_count) and amount per distinct combination of ``by``.
 
     ``by`` is drawn from :data:`ATTRIBUTES`; ``where`` is an optional SQL text
-    or Column over those attributes, applied before grouping.
+    or Column over those attributes, applied before grouping. ``mart`` is a
+    published (or built) star schema, or fact rows by natural values.
     """
     unknown = [c for c in by if c not in ATTRIBUTES]
     if unknown:
         raise ValueError(f"unknown attributes {unknown}; choose from {sorted(ATTRIBUTES)}")
     used = set(by) | _named(where)
-    rows = fact_by_actor(mart.fact_rental, mart.dim_film) if "actor" in used else mart.fact_rental
-    tables = mart.tables()
-    for dim in sorted({ATTRIBUTES[a][0] for a in used if ATTRIBUTES[a][0]}):
-        key = next(k for a, (d, k) in ATTRIBUTES.items() if d == dim)
-        attrs = [a for a in used if ATTRIBUTES[a][0] == dim]
-        rows = rows.join(tables[dim].select(key, *attrs), key)
+    rows = _fact_rows(mart, used)
     if where is not None:
         rows = rows.where(where)
     return rows.groupBy(*by).agg(
@@ -61,6 +57,21 @@ def summarize(mart: Mart, by: Sequence[str], where: str | Column | None = None)
     )
 
 
+def _fact_rows(mart: Mart | FactRows, used: set[str]) -> DataFrame:
+    """Fact rows (per actor when the actor is used) carrying the ``used`` attributes."""
+    if isinstance(mart, FactRows):
+        if "actor" in used:
+            return mart.facts.join(title_actor_names(mart.film_rows), ["category", "title"])
+        return mart.facts
+    rows = fact_by_actor(mart.fact_rental, mart.dim_film) if "actor" in used else mart.fact_rental
+    tables = mart.tables()
+    for dim in sorted({ATTRIBUTES[a][0] for a in used if ATTRIBUTES[a][0]}):
+        key = next(k for a, (d, k) in ATTRIBUTES.items() if d == dim)
+        attrs = [a for a in used if ATTRIBUTES[a][0] == dim]
+        rows = rows.join(tables[dim].select(key, *attrs), key)
+    return rows
+
+
 def category_share_by_month(mart: Mart) -> DataFrame:
     """Each category's share of the month's rentals; shares of a month sum to 1."""
     monthly = summarize(mart, ["category", "year", "month"])
@@ -87,14 +98,20 @@ def top_titles_by_amount(mart: Mart, n: int = 10) -> DataFrame:
                       "category", "title", "rentals", "amount")
 
 
-def places_without_rentals(mart: Mart) -> DataFrame:
+def places_without_rentals(mart: Mart | FactRows) -> DataFrame:
     """Places of the place dimension that no fact refers to."""
+    place = ["country", "city", "address"]
+    if isinstance(mart, FactRows):
+        return mart.places.join(mart.facts.select(*place), place, "left_anti")
     return (mart.dim_place.join(mart.fact_rental.select("place_key"), "place_key", "left_anti")
-            .select("country", "city", "address"))
+            .select(*place))
 
 
-def approx_distinct_titles(mart: Mart, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_titles(mart: Mart | FactRows, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct titles rented per customer country and year (HyperLogLog++)."""
+    if isinstance(mart, FactRows):
+        return mart.facts.groupBy("country", "year").agg(
+            F.approx_count_distinct("title", rsd).cast("double").alias("titles"))
     rows = (mart.fact_rental.select("place_key", "film_key", "date_key")
             .join(mart.dim_place.select("place_key", "country"), "place_key")
             .join(mart.dim_film.select("film_key", "title"), "film_key")

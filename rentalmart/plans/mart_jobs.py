@@ -1,8 +1,9 @@
 """Mart jobs over a folder of source exports: each takes (spark, folder) and returns a DataFrame.
 
 ``refresh_mart`` and ``mart_entry`` publish a new mart version under the shared
-folder named by ``spark.checkpoint.dir``; the reports build the mart lazily from
-the sources, so they read nothing but the source tables.
+folder named by ``spark.checkpoint.dir``. ``fact_rental`` and ``fact_by_actor``
+write the four dimensions there first. The reports group fact rows by the
+natural values the keys stand for, read straight from the sources.
 """
 
 from __future__ import annotations
@@ -22,10 +23,18 @@ def _mart(spark: SparkSession, folder: str) -> M.Mart:
     return M.build_mart(Sources(spark, folder))
 
 
+def _facts(spark: SparkSession, folder: str) -> M.FactRows:
+    return M.fact_values(Sources(spark, folder))
+
+
+def _staged(spark: SparkSession, folder: str) -> M.Mart:
+    return M.build_mart_staged(Sources(spark, folder), new_run_dir(spark, "dims"))
+
+
 def refresh(spark: SparkSession, folder: str, root: str | None = None) -> tuple[MartStore, str]:
     """Rebuild the mart from ``folder`` and publish it under ``root`` (default: a new run folder)."""
     store = MartStore(spark, root or new_run_dir(spark, "mart"))
-    version = store.publish(_mart(spark, folder))
+    version = store.refresh(Sources(spark, folder))
     return store, version
 
 
@@ -58,11 +67,11 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_rental(spark: SparkSession, folder: str) -> DataFrame:
-    return _mart(spark, folder).fact_rental
+    return _staged(spark, folder).fact_rental
 
 
 def fact_by_actor(spark: SparkSession, folder: str) -> DataFrame:
-    mart = _mart(spark, folder)
+    mart = _staged(spark, folder)
     return M.fact_by_actor(mart.fact_rental, mart.dim_film)
 
 
@@ -72,7 +81,7 @@ def actor_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def _summary(by: list[str]):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return R.summarize(_mart(spark, folder), by)
+        return R.summarize(_facts(spark, folder), by)
     job.__doc__ = f"Rentals and charged amount per {', '.join(by)}, from the mart."
     return job
 
@@ -92,43 +101,43 @@ summary_actor_category = _summary(["actor", "category"])
 
 def summary_filtered(spark: SparkSession, folder: str) -> DataFrame:
     """Rentals and amount per country and category for the rentals of 2024."""
-    return R.summarize(_mart(spark, folder), ["country", "category"], "year = 2024")
+    return R.summarize(_facts(spark, folder), ["country", "category"], "year = 2024")
 
 
 def category_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return R.category_share_by_month(_mart(spark, folder))
+    return R.category_share_by_month(_facts(spark, folder))
 
 
 def monthly_running_amount(spark: SparkSession, folder: str) -> DataFrame:
-    return R.monthly_running_amount(_mart(spark, folder))
+    return R.monthly_running_amount(_facts(spark, folder))
 
 
 def top_titles_by_amount(spark: SparkSession, folder: str) -> DataFrame:
-    return R.top_titles_by_amount(_mart(spark, folder))
+    return R.top_titles_by_amount(_facts(spark, folder))
 
 
 def places_without_rentals(spark: SparkSession, folder: str) -> DataFrame:
-    return R.places_without_rentals(_mart(spark, folder))
+    return R.places_without_rentals(_facts(spark, folder))
 
 
 def approx_distinct_titles_renting(spark: SparkSession, folder: str) -> DataFrame:
-    return R.approx_distinct_titles(_mart(spark, folder))
+    return R.approx_distinct_titles(_facts(spark, folder))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.check_not_null(_mart(spark, folder).tables())
+    return Q.check_not_null(_staged(spark, folder).tables())
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.check_unique(_mart(spark, folder).tables())
+    return Q.check_unique(_staged(spark, folder).tables())
 
 
 def check_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.check_rows(_mart(spark, folder).tables())
+    return Q.check_rows(_staged(spark, folder).tables())
 
 
 def check_references(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.check_references(_mart(spark, folder).tables())
+    return Q.check_references(_staged(spark, folder).tables())
 
 
 def source_references(spark: SparkSession, folder: str) -> DataFrame:

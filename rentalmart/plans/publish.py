@@ -21,7 +21,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentalmart.operators.mart import Mart
+from rentalmart.operators.mart import Mart, build_mart_staged
+from rentalmart.sources.tables import Sources
 from rentalmart.operators.quality import violations
 from rentalmart.sources.schemas import MART_SCHEMAS, MART_TABLES
 
@@ -80,6 +81,20 @@ class MartStore:
         version = new_version()
         for table, df in mart.tables().items():
             df.to(MART_SCHEMAS[table]).write.parquet(self.version_path(version, table))
+        return self._check_and_mark(version)
+
+    def refresh(self, src: Sources) -> str:
+        """Rebuild the whole mart from ``src`` and publish it; return the new version.
+
+        The dimensions are written first and the facts are built against the
+        written dimensions, so each key is computed once.
+        """
+        version = new_version()
+        mart = build_mart_staged(src, f"{self.root}/versions/{version}")
+        mart.fact_rental.to(MART_SCHEMAS["fact_rental"]).write.parquet(self.version_path(version, "fact_rental"))
+        return self._check_and_mark(version)
+
+    def _check_and_mark(self, version: str) -> str:
         written = self.read(version)
         broken = violations(written.tables()).limit(20).collect()
         if broken:
