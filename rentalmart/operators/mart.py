@@ -77,13 +77,16 @@ def dim_place(src: Sources) -> DataFrame:
 
 # ---------------------------------------------------------------- stores
 
-def dim_store(src: Sources) -> DataFrame:
+def store_rows(src: Sources) -> DataFrame:
     """Stores are the distinct store ids found in inventory or patron; there is no store table."""
-    stores = (src.inventory.select("store_id")
-              .unionByName(src.patron.select("store_id"))
-              .where(F.col("store_id").isNotNull())
-              .distinct())
-    return assign_keys(stores, "store_key", ["store_id"])
+    return (src.inventory.select("store_id")
+            .unionByName(src.patron.select("store_id"))
+            .where(F.col("store_id").isNotNull())
+            .distinct())
+
+
+def dim_store(src: Sources) -> DataFrame:
+    return assign_keys(store_rows(src), "store_key", ["store_id"])
 
 
 # ---------------------------------------------------------------- films
@@ -127,10 +130,13 @@ def date_parts(ts: str = "rental_date") -> list:
             F.dayofmonth(ts).cast("int").alias("day")]
 
 
-def dim_date(src: Sources) -> DataFrame:
+def day_rows(src: Sources) -> DataFrame:
     """Distinct (year, month, day) of every non-null rental start; gaps stay gaps."""
-    days = src.rental.where(F.col("rental_date").isNotNull()).select(*date_parts()).distinct()
-    return assign_keys(days, "date_key", ["year", "month", "day"])
+    return src.rental.where(F.col("rental_date").isNotNull()).select(*date_parts()).distinct()
+
+
+def dim_date(src: Sources) -> DataFrame:
+    return assign_keys(day_rows(src), "date_key", ["year", "month", "day"])
 
 
 # ---------------------------------------------------------------- facts
@@ -170,11 +176,25 @@ def fact_rows(src: Sources, place: DataFrame, store: DataFrame, film: DataFrame,
                     F.lit(1).cast("int").alias("rental_count"), "amount"))
 
 
+FACT_IDENTITY = ["rental_id", "film_key"]
+
+
+def fact_rental_traced(src: Sources, place: DataFrame, store: DataFrame, film: DataFrame,
+                       date: DataFrame) -> DataFrame:
+    """The fact table with the ``rental_id`` each row comes from as a last column.
+
+    The published fact files carry ``rental_id`` so that a later incremental
+    refresh can tell which facts it already holds; readers that use the
+    declared mart schema never read that column.
+    """
+    rows = fact_rows(src, place, store, film, date)
+    keyed = assign_keys(rows, "fact_key", FACT_IDENTITY)
+    return keyed.select(*MART_SCHEMAS["fact_rental"].fieldNames(), "rental_id")
+
+
 def fact_rental(src: Sources, place: DataFrame, store: DataFrame, film: DataFrame,
                 date: DataFrame) -> DataFrame:
-    rows = fact_rows(src, place, store, film, date)
-    keyed = assign_keys(rows, "fact_key", ["rental_id", "film_key"])
-    return keyed.select(*MART_SCHEMAS["fact_rental"].fieldNames())
+    return fact_rental_traced(src, place, store, film, date).drop("rental_id")
 
 
 def build_mart(src: Sources) -> Mart:
@@ -183,20 +203,29 @@ def build_mart(src: Sources) -> Mart:
     return Mart(place, store, film, date, fact_rental(src, place, store, film, date))
 
 
-def build_mart_staged(src: Sources, folder: str) -> Mart:
+def build_mart_staged(src: Sources, folder: str, traced: bool = False) -> Mart:
     """The mart with its four dimensions written to ``folder`` first.
 
     The fact table is then built against the written dimensions, so every
-    surrogate key is computed once and the fact plan joins plain scans.
+    surrogate key is computed once and the fact plan joins plain scans. With
+    ``traced`` the fact table keeps ``rental_id`` as a last column (see
+    :func:`fact_rental_traced`).
     """
-    spark = src.spark
     dims = {"dim_place": dim_place(src), "dim_store": dim_store(src),
             "dim_film": dim_film(src), "dim_date": dim_date(src)}
+    read = write_dimensions(dims, folder)
+    fact = fact_rental_traced(src, read["dim_place"], read["dim_store"], read["dim_film"], read["dim_date"])
+    if not traced:
+        fact = fact.drop("rental_id")
+    return Mart(read["dim_place"], read["dim_store"], read["dim_film"], read["dim_date"], fact)
+
+
+def write_dimensions(dims: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each dimension to ``folder/<name>`` and return the written tables."""
+    spark = next(iter(dims.values())).sparkSession
     for name, df in dims.items():
         df.to(MART_SCHEMAS[name]).write.parquet(f"{folder}/{name}")
-    read = {name: spark.read.schema(MART_SCHEMAS[name]).parquet(f"{folder}/{name}") for name in dims}
-    fact = fact_rental(src, read["dim_place"], read["dim_store"], read["dim_film"], read["dim_date"])
-    return Mart(read["dim_place"], read["dim_store"], read["dim_film"], read["dim_date"], fact)
+    return {name: spark.read.schema(MART_SCHEMAS[name]).parquet(f"{folder}/{name}") for name in dims}
 
 
 # ---------------------------------------------------------------- facts by natural values

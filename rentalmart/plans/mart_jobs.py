@@ -44,6 +44,16 @@ def refresh_mart(spark: SparkSession, folder: str) -> DataFrame:
     return store.counts(version)
 
 
+def incremental_refresh(spark: SparkSession, folder: str, store: MartStore) -> DataFrame:
+    """Bring the mart published in ``store`` up to date with the exports in ``folder``.
+
+    Keys of dimension rows and facts already published are kept; one row per
+    table with the rows of the new version.
+    """
+    version = store.refresh_incremental(Sources(spark, folder))
+    return store.counts(version)
+
+
 def mart_entry(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the mart, then rentals and amount by category and month over the published facts."""
     store, version = refresh(spark, folder)

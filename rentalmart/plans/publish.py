@@ -21,10 +21,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentalmart.operators.mart import Mart, build_mart_staged
-from rentalmart.sources.tables import Sources
+from rentalmart.operators.incremental import incremental_dimensions, incremental_facts
+from rentalmart.operators.mart import Mart, build_mart_staged, write_dimensions
 from rentalmart.operators.quality import violations
-from rentalmart.sources.schemas import MART_SCHEMAS, MART_TABLES
+from rentalmart.sources.schemas import FACT_FILE_SCHEMA, MART_SCHEMAS, MART_TABLES
+from rentalmart.sources.tables import Sources
 
 
 class MartValidationError(RuntimeError):
@@ -48,8 +49,8 @@ class MartStore:
     def current_version(self) -> str | None:
         """Newest version with a marker, or None when nothing was published."""
         try:
-            markers = self.spark.read.schema("version string, table_name string, row_count bigint") \
-                .json(f"{self.root}/published")
+            markers = (self.spark.read.schema("version string, table_name string, row_count bigint")
+                       .option("recursiveFileLookup", "true").json(f"{self.root}/published"))
             row = markers.agg(F.max("version")).first()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -80,7 +81,8 @@ class MartStore:
         """
         version = new_version()
         for table, df in mart.tables().items():
-            df.to(MART_SCHEMAS[table]).write.parquet(self.version_path(version, table))
+            traced = table == "fact_rental" and "rental_id" in df.columns
+            df.to(FACT_FILE_SCHEMA if traced else MART_SCHEMAS[table]).write.parquet(self.version_path(version, table))
         return self._check_and_mark(version)
 
     def refresh(self, src: Sources) -> str:
@@ -90,8 +92,29 @@ class MartStore:
         written dimensions, so each key is computed once.
         """
         version = new_version()
-        mart = build_mart_staged(src, f"{self.root}/versions/{version}")
-        mart.fact_rental.to(MART_SCHEMAS["fact_rental"]).write.parquet(self.version_path(version, "fact_rental"))
+        mart = build_mart_staged(src, f"{self.root}/versions/{version}", traced=True)
+        mart.fact_rental.to(FACT_FILE_SCHEMA).write.parquet(self.version_path(version, "fact_rental"))
+        return self._check_and_mark(version)
+
+    def refresh_incremental(self, src: Sources) -> str:
+        """Publish a new version from ``src`` keeping the keys of the current version.
+
+        Dimension rows whose natural key is in the current version keep their
+        key, new ones get keys above its maximum, vanished ones are dropped;
+        facts already published keep their ``fact_key`` (see
+        :mod:`rentalmart.operators.incremental`). With nothing published yet
+        this is a full :meth:`refresh`. A run that fails leaves the current
+        version in place.
+        """
+        previous = self.current_version()
+        if previous is None:
+            return self.refresh(src)
+        old = self.read(previous)
+        old_facts = self.spark.read.parquet(self.version_path(previous, "fact_rental"))
+        version = new_version()
+        dims = write_dimensions(incremental_dimensions(src, old), f"{self.root}/versions/{version}")
+        facts = incremental_facts(src, dims, old_facts)
+        facts.to(FACT_FILE_SCHEMA).write.parquet(self.version_path(version, "fact_rental"))
         return self._check_and_mark(version)
 
     def _check_and_mark(self, version: str) -> str:
