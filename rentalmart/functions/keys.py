@@ -28,7 +28,8 @@ def _offsets(numbered: DataFrame) -> DataFrame:
 
 
 def assign_keys(df: DataFrame, key: str, order_by: Sequence[str | Column],
-                start: int | Column = 1, buckets: int | None = None) -> DataFrame:
+                start: int | Column = 1, buckets: int | None = None,
+                stage: str | None = None) -> DataFrame:
     """Add ``key`` holding 1..n (or start..start+n-1), each value once.
 
     Rows are hashed into ``buckets`` groups on ``order_by`` and numbered inside
@@ -37,6 +38,12 @@ def assign_keys(df: DataFrame, key: str, order_by: Sequence[str | Column],
     total order of the rows (a unique key); rows equal in it are numbered in any
     order. Hash buckets are evenly filled whatever the key distribution, so no
     task receives more than its share. The key goes in front of the columns.
+
+    The numbered rows are needed twice, for the per-bucket counts and for the
+    keys. With ``stage`` (a folder in shared storage) they are written there
+    once and both uses scan the written table, so an expensive ``df`` (a chain
+    of joins, say) is computed once instead of twice; the caller owns the
+    folder.
     """
     n = buckets or key_buckets(df.sparkSession)
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
@@ -46,6 +53,9 @@ def assign_keys(df: DataFrame, key: str, order_by: Sequence[str | Column],
     numbered = df.withColumn(_BUCKET, bucket).withColumn(
         _ROW, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*cols))
     )
+    if stage is not None:
+        numbered.write.parquet(stage)
+        numbered = df.sparkSession.read.parquet(stage)
     first = start if isinstance(start, Column) else F.lit(start)
     keyed = numbered.join(F.broadcast(_offsets(numbered)), _BUCKET)
     new_key = (first + F.col(_OFFSET) + F.col(_ROW) - 1).cast("long").alias(key)

@@ -178,17 +178,22 @@ def fact_rows(src: Sources, place: DataFrame, store: DataFrame, film: DataFrame,
 
 FACT_IDENTITY = ["rental_id", "film_key"]
 
+# Folder, beside the mart tables, holding the joined fact rows before their keys.
+FACT_STAGE = "_fact_rows"
+
 
 def fact_rental_traced(src: Sources, place: DataFrame, store: DataFrame, film: DataFrame,
-                       date: DataFrame) -> DataFrame:
+                       date: DataFrame, stage: str | None = None) -> DataFrame:
     """The fact table with the ``rental_id`` each row comes from as a last column.
 
     The published fact files carry ``rental_id`` so that a later incremental
     refresh can tell which facts it already holds; readers that use the
-    declared mart schema never read that column.
+    declared mart schema never read that column. ``stage`` is a folder where
+    the joined rows are written once before keys are assigned (see
+    :func:`rentalmart.functions.keys.assign_keys`).
     """
     rows = fact_rows(src, place, store, film, date)
-    keyed = assign_keys(rows, "fact_key", FACT_IDENTITY)
+    keyed = assign_keys(rows, "fact_key", FACT_IDENTITY, stage=stage)
     return keyed.select(*MART_SCHEMAS["fact_rental"].fieldNames(), "rental_id")
 
 
@@ -207,14 +212,17 @@ def build_mart_staged(src: Sources, folder: str, traced: bool = False) -> Mart:
     """The mart with its four dimensions written to ``folder`` first.
 
     The fact table is then built against the written dimensions, so every
-    surrogate key is computed once and the fact plan joins plain scans. With
+    surrogate key is computed once and the fact plan joins plain scans. The
+    joined fact rows are staged in ``folder/_fact_rows`` before their keys are
+    assigned; that folder can be removed once the facts are written. With
     ``traced`` the fact table keeps ``rental_id`` as a last column (see
     :func:`fact_rental_traced`).
     """
     dims = {"dim_place": dim_place(src), "dim_store": dim_store(src),
             "dim_film": dim_film(src), "dim_date": dim_date(src)}
     read = write_dimensions(dims, folder)
-    fact = fact_rental_traced(src, read["dim_place"], read["dim_store"], read["dim_film"], read["dim_date"])
+    fact = fact_rental_traced(src, read["dim_place"], read["dim_store"], read["dim_film"], read["dim_date"],
+                              stage=f"{folder}/{FACT_STAGE}")
     if not traced:
         fact = fact.drop("rental_id")
     return Mart(read["dim_place"], read["dim_store"], read["dim_film"], read["dim_date"], fact)

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentalmart.operators.incremental import incremental_dimensions, incremental_facts
-from rentalmart.operators.mart import Mart, build_mart_staged, write_dimensions
+from rentalmart.operators.mart import FACT_STAGE, Mart, build_mart_staged, write_dimensions
 from rentalmart.operators.quality import violations
 from rentalmart.sources.schemas import FACT_FILE_SCHEMA, MART_SCHEMAS, MART_TABLES
+from rentalmart.session import remove_own_folder
 from rentalmart.sources.tables import Sources
 
 
@@ -94,6 +95,7 @@ class MartStore:
         version = new_version()
         mart = build_mart_staged(src, f"{self.root}/versions/{version}", traced=True)
         mart.fact_rental.to(FACT_FILE_SCHEMA).write.parquet(self.version_path(version, "fact_rental"))
+        remove_own_folder(self.spark, self.version_path(version, FACT_STAGE))
         return self._check_and_mark(version)
 
     def refresh_incremental(self, src: Sources) -> str:
@@ -113,8 +115,10 @@ class MartStore:
         old_facts = self.spark.read.parquet(self.version_path(previous, "fact_rental"))
         version = new_version()
         dims = write_dimensions(incremental_dimensions(src, old), f"{self.root}/versions/{version}")
-        facts = incremental_facts(src, dims, old_facts)
+        stage = self.version_path(version, FACT_STAGE)
+        facts = incremental_facts(src, dims, old_facts, stage=stage)
         facts.to(FACT_FILE_SCHEMA).write.parquet(self.version_path(version, "fact_rental"))
+        remove_own_folder(self.spark, stage)
         return self._check_and_mark(version)
 
     def _check_and_mark(self, version: str) -> str:

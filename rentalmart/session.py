@@ -38,3 +38,10 @@ def key_buckets(spark: SparkSession) -> int:
     if value:
         return max(1, int(value))
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` and what it holds; only for a folder the caller made in this run."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
