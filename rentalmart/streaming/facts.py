@@ -28,6 +28,8 @@ next refresh starts a new version.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rentalmart.functions.keys import assign_keys
 from rentalmart.operators import mart as M
 from rentalmart.plans.publish import MartStore
+from rentalmart.session import remove_own_folder
 from rentalmart.sources.schemas import FACT_FILE_SCHEMA, MART_SCHEMAS, SOURCE_SCHEMAS
 from rentalmart.sources.tables import Sources
 from rentalmart.streaming.state import BatchTables
@@ -117,9 +120,11 @@ def fact_batch_handler(src: Sources, store: MartStore, state_dir: str):
         days = known_days.unionByName(written_days.select(*MART_SCHEMAS["dim_date"].fieldNames()))
 
         rows = M.fact_rows(src.replace(rental=fresh), mart.dim_place, mart.dim_store, mart.dim_film, days)
-        facts = assign_keys(rows, "fact_key", M.FACT_IDENTITY, start=top_fact + 1)
+        stage = f"{state_dir}/work/batch={batch_id}-{uuid.uuid4().hex[:8]}"
+        facts = assign_keys(rows, "fact_key", M.FACT_IDENTITY, start=top_fact + 1, stage=stage)
         tables.write(facts.select(*FACT_FILE_SCHEMA.fieldNames()).withColumn("version", F.lit(version)),
                      "facts", batch_id)
+        remove_own_folder(spark, stage)
         written = spark.read.parquet(tables.path("facts", batch_id))
         pending = (fresh.where(F.col("rental_date").isNotNull())
                    .join(written.select("rental_id"), "rental_id", "left_anti"))
