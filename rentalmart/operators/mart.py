@@ -178,8 +178,9 @@ def fact_rows(src: Sources, place: DataFrame, store: DataFrame, film: DataFrame,
 
 FACT_IDENTITY = ["rental_id", "film_key"]
 
-# Folder, beside the mart tables, holding the joined fact rows before their keys.
+# Folders, beside the mart tables, holding joined rows before their keys.
 FACT_STAGE = "_fact_rows"
+DIM_STAGE = "_dimension_rows"
 
 
 def fact_rental_traced(src: Sources, place: DataFrame, store: DataFrame, film: DataFrame,

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentalmart.operators.incremental import incremental_dimensions, incremental_facts
-from rentalmart.operators.mart import FACT_STAGE, Mart, build_mart_staged, write_dimensions
+from rentalmart.operators.mart import DIM_STAGE, FACT_STAGE, Mart, build_mart_staged, write_dimensions
 from rentalmart.operators.quality import violations
 from rentalmart.sources.schemas import FACT_FILE_SCHEMA, MART_SCHEMAS, MART_TABLES
 from rentalmart.session import remove_own_folder
@@ -114,7 +114,10 @@ class MartStore:
         old = self.read(previous)
         old_facts = self.spark.read.parquet(self.version_path(previous, "fact_rental"))
         version = new_version()
-        dims = write_dimensions(incremental_dimensions(src, old), f"{self.root}/versions/{version}")
+        dim_stage = self.version_path(version, DIM_STAGE)
+        dims = write_dimensions(incremental_dimensions(src, old, stage=dim_stage),
+                                f"{self.root}/versions/{version}")
+        remove_own_folder(self.spark, dim_stage)
         stage = self.version_path(version, FACT_STAGE)
         facts = incremental_facts(src, dims, old_facts, stage=stage)
         facts.to(FACT_FILE_SCHEMA).write.parquet(self.version_path(version, "fact_rental"))
