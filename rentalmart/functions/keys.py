@@ -29,7 +29,7 @@ def _offsets(numbered: DataFrame) -> DataFrame:
 
 def assign_keys(df: DataFrame, key: str, order_by: Sequence[str | Column],
                 start: int | Column = 1, buckets: int | None = None,
-                stage: str | None = None) -> DataFrame:
+                stage: str | None = None, distinct_on: Sequence[str] | None = None) -> DataFrame:
     """Add ``key`` holding 1..n (or start..start+n-1), each value once.
 
     Rows are hashed into ``buckets`` groups on ``order_by`` and numbered inside
@@ -44,13 +44,21 @@ def assign_keys(df: DataFrame, key: str, order_by: Sequence[str | Column],
     once and both uses scan the written table, so an expensive ``df`` (a chain
     of joins, say) is computed once instead of twice; the caller owns the
     folder.
+
+    With ``distinct_on`` (columns among ``order_by``), rows repeating those
+    columns are kept once, in the same shuffle that buckets the rows: rows are
+    partitioned on their bucket, which also clusters them on ``distinct_on``,
+    so dropping the repeats and numbering need one exchange between them.
     """
     n = buckets or key_buckets(df.sparkSession)
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     # coalesce makes the bucket non-nullable, so no null filter is inferred on
     # one branch only and both branches share the same numbered exchange.
     bucket = F.coalesce(F.pmod(F.xxhash64(*cols), F.lit(n)), F.lit(0))
-    numbered = df.withColumn(_BUCKET, bucket).withColumn(
+    framed = df.withColumn(_BUCKET, bucket)
+    if distinct_on:
+        framed = framed.repartition(n, _BUCKET).dropDuplicates([_BUCKET, *distinct_on])
+    numbered = framed.withColumn(
         _ROW, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*cols))
     )
     if stage is not None:

@@ -160,9 +160,15 @@ def customer_place_keys(src: Sources, place: DataFrame) -> DataFrame:
 
 
 def fact_rows(src: Sources, place: DataFrame, store: DataFrame, film: DataFrame,
-              date: DataFrame) -> DataFrame:
-    """Fact rows before the fact key: one per rental and film row, with ``rental_id`` kept."""
-    rentals = (src.rental_distinct.where(F.col("rental_date").isNotNull())
+              date: DataFrame, repeats: bool = False) -> DataFrame:
+    """Fact rows before the fact key: one per rental and film row, with ``rental_id`` kept.
+
+    With ``repeats`` a rental delivered twice gives its fact rows twice, and
+    the caller drops them (see :func:`fact_rental_traced`), which saves a
+    shuffle of the rentals on their id before the joins.
+    """
+    rental = src.rental if repeats else src.rental_distinct
+    rentals = (rental.where(F.col("rental_date").isNotNull())
                .select("rental_id", "inventory_id", "customer_id", *date_parts(),
                        charge().alias("amount")))
     # dim_date has one row per calendar day, so its size is bounded by the
@@ -193,8 +199,8 @@ def fact_rental_traced(src: Sources, place: DataFrame, store: DataFrame, film: D
     the joined rows are written once before keys are assigned (see
     :func:`rentalmart.functions.keys.assign_keys`).
     """
-    rows = fact_rows(src, place, store, film, date)
-    keyed = assign_keys(rows, "fact_key", FACT_IDENTITY, stage=stage)
+    rows = fact_rows(src, place, store, film, date, repeats=True)
+    keyed = assign_keys(rows, "fact_key", FACT_IDENTITY, stage=stage, distinct_on=FACT_IDENTITY)
     return keyed.select(*MART_SCHEMAS["fact_rental"].fieldNames(), "rental_id")
 
 

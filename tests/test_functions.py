@@ -96,3 +96,13 @@ def test_rank_by_id_matches_sorted_position(spark):
     df = spark.createDataFrame([(i,) for i in ids], "id long")
     got = {r.id: r.rank for r in rank_by_id(df, "id", "rank", block=65536).collect()}
     assert got == {v: i + 1 for i, v in enumerate(sorted(ids))}
+
+
+def test_assign_keys_keeps_repeated_rows_once(spark):
+    rows = [(1, 10, "a"), (1, 10, "a"), (2, 10, "b"), (1, 11, "c"), (2, 10, "b"), (3, 12, None)]
+    df = spark.createDataFrame(rows, "rental_id long, film_key long, v string")
+    keyed = assign_keys(df, "k", ["rental_id", "film_key"], start=5, buckets=3,
+                        distinct_on=["rental_id", "film_key"]).collect()
+    assert sorted(r.k for r in keyed) == [5, 6, 7, 8]
+    assert sorted((r.rental_id, r.film_key, r.v) for r in keyed) == [
+        (1, 10, "a"), (1, 11, "c"), (2, 10, "b"), (3, 12, None)]
