@@ -20,10 +20,11 @@ A reader of version ``v`` takes its published tables plus the appended
 tables under their batch id and a one-row ``marks`` table last (see
 :mod:`rentalmart.streaming.state`), so a replayed batch does nothing.
 
-The per-batch checks against published facts read one column of the fact
-table and join it with the batch's rental ids, which adaptive execution
-broadcasts when the batch is small; the appended tables grow only until the
-next refresh starts a new version.
+The largest published rental id of each version is found once. A batch whose
+rental ids are all above it skips the published facts; otherwise its check
+reads one column of the fact table and joins it with the batch's ids, which
+adaptive execution broadcasts when the batch is small. The appended tables
+grow only until the next refresh starts a new version.
 """
 
 from __future__ import annotations
@@ -70,18 +71,20 @@ def pending_rentals(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 class _VersionTops:
-    """Largest fact and date keys of each published version, computed once per version."""
+    """Largest fact key, date key and rental id of each published version, computed once per version."""
 
     def __init__(self, store: MartStore):
         self.store = store
-        self.seen: dict[str, tuple[int, int]] = {}
+        self.seen: dict[str, tuple[int, int, int]] = {}
 
-    def get(self, version: str) -> tuple[int, int]:
+    def get(self, version: str) -> tuple[int, int, int]:
         if version not in self.seen:
-            mart = self.store.read(version)
-            row = mart.fact_rental.agg(F.max("fact_key")).first()
-            day = mart.dim_date.agg(F.max("date_key")).first()
-            self.seen[version] = (row[0] or 0, day[0] or 0)
+            facts = self.store.spark.read.parquet(self.store.version_path(version, "fact_rental"))
+            # A version published without the rental column cannot be matched by rental.
+            rental = F.max("rental_id") if "rental_id" in facts.columns else F.lit(None)
+            row = facts.agg(F.max("fact_key"), rental).first()
+            day = self.store.read(version).dim_date.agg(F.max("date_key")).first()
+            self.seen[version] = (row[0] or 0, day[0] or 0, row[1] or 0)
         return self.seen[version]
 
 
@@ -98,16 +101,20 @@ def fact_batch_handler(src: Sources, store: MartStore, state_dir: str):
         if version is None:
             raise FileNotFoundError(f"no published mart under {store.root}")
         mart = store.read(version)
-        top_fact, top_day = tops.get(version)
+        top_fact, top_day, top_rental = tops.get(version)
         marks = _of_version(tables.read("marks", MARK_SCHEMA), version, batch_id)
         last = marks.agg(F.max("last_fact_key"), F.max("last_date_key")).first()
         top_fact, top_day = max(top_fact, last[0] or 0), max(top_day, last[1] or 0)
 
         rentals = batch.select(*SOURCE_SCHEMAS["rental"].fieldNames()).dropDuplicates(["rental_id"])
         ids = rentals.select("rental_id")
-        published = spark.read.parquet(store.version_path(version, "fact_rental")).select("rental_id")
-        earlier = _of_version(tables.read("facts", FACT_OUT_SCHEMA), version, batch_id).select("rental_id")
-        done = published.unionByName(earlier).join(ids, "rental_id", "left_semi").distinct()
+        seen = _of_version(tables.read("facts", FACT_OUT_SCHEMA), version, batch_id).select("rental_id")
+        # Only ids up to the largest published one can be published already;
+        # a batch of newer rentals skips the scan of the published facts.
+        if ids.where(F.col("rental_id") <= top_rental).limit(1).count():
+            published = spark.read.parquet(store.version_path(version, "fact_rental")).select("rental_id")
+            seen = published.where(F.col("rental_id") <= top_rental).unionByName(seen)
+        done = seen.join(ids, "rental_id", "left_semi").distinct()
         fresh = rentals.join(done, "rental_id", "left_anti")
 
         earlier_days = _of_version(tables.read("dates", DATE_OUT_SCHEMA), version, batch_id)
