@@ -13,7 +13,7 @@ Sub-packages:
 * ``operators`` -- the DataFrame-to-DataFrame jobs.
 * ``plans``     -- end-to-end jobs over a folder of source tables, and the
   versioned publishing of the mart.
-* ``streaming`` -- Structured Streaming drivers that reuse the batch jobs.
+* ``streaming`` -- Structured Streaming jobs that reuse the batch jobs.
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]

@@ -1 +1 @@
-"""Structured Streaming drivers that reuse the batch jobs per micro-batch."""
+"""Structured Streaming jobs that reuse the batch jobs per micro-batch."""
