@@ -19,6 +19,7 @@ values, so a reload of the same sources reproduces every key.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
@@ -236,10 +237,19 @@ def build_mart_staged(src: Sources, folder: str, traced: bool = False) -> Mart:
 
 
 def write_dimensions(dims: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each dimension to ``folder/<name>`` and return the written tables."""
+    """Write each dimension to ``folder/<name>`` and return the written tables.
+
+    The dimensions do not depend on each other, so their jobs are submitted
+    together and share the cluster instead of waiting for one another.
+    """
     spark = next(iter(dims.values())).sparkSession
-    for name, df in dims.items():
-        df.to(MART_SCHEMAS[name]).write.parquet(f"{folder}/{name}")
+
+    def write(name: str) -> None:
+        dims[name].to(MART_SCHEMAS[name]).write.parquet(f"{folder}/{name}")
+
+    with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+        for done in [pool.submit(write, name) for name in dims]:
+            done.result()
     return {name: spark.read.schema(MART_SCHEMAS[name]).parquet(f"{folder}/{name}") for name in dims}
 
 
