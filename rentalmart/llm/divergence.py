@@ -2,7 +2,7 @@
 
 For every language, the texts labelled with it give two references: how its
 characters divide into classes, and how often its commonest words occur among
-one another. A text is measured by the Jensen-Shannon distance to the nearest
+all words. A text is measured by the Jensen-Shannon distance to the nearest
 reference of each sort. Short texts vary by chance and are not judged by words.
 """
 
@@ -24,9 +24,9 @@ COMMON_WORDS = {
 VOCABULARY = sorted({word for words in COMMON_WORDS.values() for word in words})
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-LEAST_COMMON_WORDS = 30
-MOST_CHARACTER_DISTANCE = 0.2
-MOST_WORD_DISTANCE = 0.5
+LEAST_WORDS_TO_COMPARE = 80
+MOST_CHARACTER_DISTANCE = 0.3
+MOST_WORD_DISTANCE = 0.29
 
 _SPACE = r"[\x20\x09-\x0D]"
 _SYMBOLS = r"[#*$%&|<>]+"
@@ -82,7 +82,7 @@ def describe_texts(docs: DataFrame) -> DataFrame:
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and
     ``n_repeat_words``; ``char_counts`` by class; ``word_counts`` by word of
-    ``VOCABULARY``. A null or empty text has 0 throughout.
+    ``VOCABULARY`` and, last, of other words. A null or empty text has 0 throughout.
     """
     vocabulary = F.array(*map(F.lit, VOCABULARY))
     split = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text")).withColumn(
@@ -105,7 +105,7 @@ def describe_texts(docs: DataFrame) -> DataFrame:
     return counted.select(
         "doc_id", "lang", F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines",
         "n_repeat_words", F.array(*[x.cast("long") for x in (*known, rest)]).alias("char_counts"),
-        by_word.cast("array<long>").alias("word_counts"),
+        F.concat(by_word, F.array(F.size("words") - F.size("common"))).cast("array<long>").alias("word_counts"),
     )
 
 
@@ -121,7 +121,7 @@ def language_references(described: DataFrame) -> DataFrame:
         return F.array(*[F.sum(F.get(name, F.lit(i))) for i in range(size)]).alias(f"{name}_reference")
 
     return described.filter(~base_failed() & F.col("lang").isNotNull()).groupBy("lang").agg(
-        summed("char_counts", len(_CLASSES) + 3), summed("word_counts", len(VOCABULARY)))
+        summed("char_counts", len(_CLASSES) + 3), summed("word_counts", len(VOCABULARY) + 1))
 
 
 def jensen_shannon(one: Column, other: Column) -> Column:
@@ -161,7 +161,7 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     measured = described.join(F.broadcast(references)).withColumns({
         "base_failed": base_failed(),
         "char_distance": nearest("char_counts"),
-        "word_distance": F.when(_total(F.col("word_counts")) >= LEAST_COMMON_WORDS, nearest("word_counts")),
+        "word_distance": F.when(F.col("n_words") >= LEAST_WORDS_TO_COMPARE, nearest("word_counts")),
     })
     near = (F.coalesce("char_distance", F.lit(0.0)) <= MOST_CHARACTER_DISTANCE) & (
         F.coalesce("word_distance", F.lit(0.0)) <= MOST_WORD_DISTANCE)
