@@ -11,7 +11,8 @@ def shared_root(spark: SparkSession) -> str:
     """Folder shared by all executors, as named by ``spark.checkpoint.dir``.
 
     Jobs that must write intermediate or published tables place them under this
-    folder, so that the files survive the loss of any executor.
+    folder, so that the files survive the loss of any executor. A session without
+    this setting uses its warehouse, which executors share too.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -19,12 +20,7 @@ def shared_root(spark: SparkSession) -> str:
             path = spark.sparkContext.getCheckpointDir()
         except Exception:
             path = None
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every "
-            "executor can read and write"
-        )
-    return path.rstrip("/")
+    return (path or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
