@@ -5,9 +5,9 @@ among the first quarter or so of each, in any fixed order. An index lists the
 sets by these shingles, the commonest ones ordered last to keep its lists short.
 Relations between sets then save most comparisons:
 
-* Each list is compared with one of its sets, its centre. Sets linked to the
-  centre have its answers: they belong to one group and needn't be compared with
-  one another.
+* Each list has a centre, one of its sets. A set is first compared with the few
+  centres that it meets most often. Sets linked to one centre have its answers: they belong to
+  one group and needn't be compared with one another.
 * Lists whose sets are still in different groups are cut into blocks by set
   size. Pairs of blocks too different in size are skipped, as are sets at whose
   positions too few shingles are left for the overlap needed.
@@ -22,12 +22,12 @@ import math
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from rentalmart.llm.batches import map_slices
 from rentalmart.llm.components import connected_components
+from rentalmart.llm.joins import broadcast_if_small
 from rentalmart.llm.shingles import shingle_set
 from rentalmart.session import new_run_dir
 
@@ -35,6 +35,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 SHINGLES_AT_ONCE = 4_000_000
 MOST_COMMON = 500_000
+PARTS = 64
+CENTRES = (8, 40)  # that a set is compared with, by turn
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -115,18 +117,49 @@ def _index(docs: DataFrame, common: np.ndarray, size: int, percent: int) -> Data
     return map_slices(docs.select("text"), "shingle long, common boolean, set_id long, n int, position int", make)
 
 
+def _part(turn: int) -> Window:
+    """A list, or for common shingles, whose lists may hold a large share of all sets, one of ``PARTS`` parts of it.
+
+    Sets are dealt out in another way for each shingle and turn, so that each meets many others.
+    """
+    cut = F.pmod(F.xxhash64("set_id", "shingle", F.lit(turn)), F.lit(PARTS))
+    return Window.partitionBy("shingle", F.when(F.col("common"), cut).otherwise(0))
+
+
 def _lists(index: DataFrame) -> DataFrame:
-    """Entries of lists with several sets, each with the list's smallest set id as ``centre``.
+    """Entries of lists with several sets, each set its own ``group``."""
+    ends = {"_first": F.min("set_id").over(_part(0)), "_last": F.max("set_id").over(_part(0))}
+    return (index.withColumns(ends).filter("common or _first < _last").drop("_first", "_last")
+            .withColumn("group", F.col("set_id")))
+
+
+def _still_mixed(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """Entries of lists whose sets are in several groups, with their ``group``."""
+    named = groups.select(F.col("u").alias("set_id"), F.col("v").alias("_group"))
+    entries = lists.join(named, "set_id", "left").withColumn("group", F.coalesce("_group", "set_id")).drop("_group")
+    mixed = entries.groupBy("shingle").agg(F.min("group").alias("_a"), F.max("group").alias("_b")).filter("_a < _b")
+    return entries.join(mixed.select("shingle"), "shingle")
+
+
+def _may_be_similar(n_a: Column, position_a: Column, n_b: Column, position_b: Column, percent: int) -> Column:
+    """False if too few shingles are left from the first shared one on, by its positions in both sets."""
+    needed = F.ceil(percent * (n_a + n_b) / (100 + percent))
+    return F.least(n_a - position_a, n_b - position_b) >= needed
 
-    Lists of common shingles may be long; their centres are found by a
-    pre-aggregated grouping, those of other lists beside the entries.
+
+def _stars(lists: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of each set and the centres that it meets in most lists, if not of its group.
+
+    In long lists a centre of like size will do, whichever shingle two sets share first.
     """
-    ends = [F.min("set_id").alias("centre"), F.max("set_id").alias("_last")]
-    rare, common = index.filter("not common"), index.filter("common")
-    by_shingle = Window.partitionBy("shingle")
-    rare = rare.withColumns({"centre": F.min("set_id").over(by_shingle), "_last": F.max("set_id").over(by_shingle)})
-    common = common.join(common.groupBy("shingle").agg(*ends), "shingle")
-    return rare.unionByName(common).filter("centre < _last").drop("_last", "common")
+    centre = F.col("centre")
+    alike = F.col("common") & (100 * F.least(centre["n"], "n") >= percent * F.greatest(centre["n"], "n"))
+    met = (lists.withColumn("centre", F.min(F.struct("set_id", "n", "position", "group")).over(_part(turn)))
+           .filter((centre["group"] != F.col("group")) & (alike | _may_be_similar(
+               centre["n"], centre["position"], F.col("n"), F.col("position"), percent))))
+    most = Window.partitionBy("b").orderBy(F.desc("count"), "a")
+    return (met.groupBy(centre["set_id"].alias("a"), F.col("set_id").alias("b")).count()
+            .withColumn("_rank", F.row_number().over(most)).filter(F.col("_rank") <= CENTRES[turn]).select("a", "b"))
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -154,23 +187,18 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return map_slices(pairs.join(side("a"), "a").join(side("b"), "b"), "a long, b long", make)
 
 
-def _pairs_between_groups(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _pairs_between_groups(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in one list and different groups that may be similar enough."""
-    entries = lists.drop("centre").join(groups.select(F.col("u").alias("set_id"), F.col("v").alias("_group")),
-                                        "set_id", "left").withColumn("group", F.coalesce("_group", "set_id"))
-    mixed = entries.groupBy("shingle").agg(F.min("group").alias("_a"), F.max("group").alias("_b")).filter("_a < _b")
-    entries = entries.join(mixed.select("shingle"), "shingle").withColumn(
-        "block", F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent)))
+    entries = lists.withColumn("block", F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent)))
 
     def side(name: str, blocks: Column) -> DataFrame:
         return entries.select("shingle", blocks.alias("block"), F.col("set_id").alias(name),
                               *[F.col(x).alias(f"{x}_{name}") for x in ("group", "n", "position")])
 
     near = F.explode(F.array(*[F.col("block") + i for i in (-1, 0, 1)]))
-    needed = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
-    left = F.least(F.col("n_a") - F.col("position_a"), F.col("n_b") - F.col("position_b"))
+    possible = _may_be_similar(*map(F.col, ("n_a", "position_a", "n_b", "position_b")), percent)
     return (side("a", F.col("block")).join(side("b", near), ["shingle", "block"])
-            .filter((F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b")) & (left >= needed))
+            .filter((F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b")) & possible)
             .select("a", "b").distinct())
 
 
@@ -197,17 +225,25 @@ def group_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PER
     lists = written(_lists(_index(docs, _common_shingles(docs, size), size, percent)), "lists")
     first = sets.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
-    listed = lists.select("set_id").distinct().join(first, "set_id")
-    texts = written(docs.select("doc_id", "text").join(listed, "doc_id").dropDuplicates(["doc_id"])
-                    .select("set_id", "text"), "texts")
-
-    stars = lists.filter("set_id != centre").select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = written(_linked(stars, texts, size, percent), "links")
-    groups = connected_components(links)
-    others = _pairs_between_groups(lists, groups, percent).join(stars, ["a", "b"], "left_anti")
-    more = written(_linked(others, texts, size, percent), "more-links")
-    if more.take(1):
-        groups = connected_components(groups.select(F.col("v").alias("a"), F.col("u").alias("b")).union(more))
+    def texts_of(pairs: DataFrame, name: str) -> DataFrame:
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(first, "set_id")
+        ids = broadcast_if_small(written(ids, f"{name}-ids"))
+        return written(docs.select("doc_id", "text").join(ids, "doc_id").dropDuplicates(["set_id"])
+                       .select("set_id", "text"), f"{name}-texts")
+
+    links = spark.createDataFrame([], "a long, b long")
+
+    def compared(pairs: DataFrame, name: str) -> DataFrame:
+        """Groups after these pairs are compared too."""
+        nonlocal links
+        pairs = written(pairs, name)
+        links = links.union(written(_linked(pairs, texts_of(pairs, name), size, percent), f"{name}-links"))
+        return connected_components(links)
+
+    for turn in range(len(CENTRES)):
+        groups = compared(_stars(lists, turn, percent), f"stars-{turn}")
+        lists = written(_still_mixed(lists, groups), f"lists-{turn}")
+    groups = compared(_pairs_between_groups(lists, percent), "others")
 
     by_set = first.join(groups.withColumnRenamed("u", "set_id"), "set_id", "left").withColumn(
         "group", F.coalesce("v", "set_id"))
