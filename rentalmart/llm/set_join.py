@@ -36,7 +36,7 @@ PERCENT = 75
 SHINGLES_AT_ONCE = 4_000_000
 MOST_COMMON = 500_000
 PARTS = 64
-CENTRES = (8, 40)  # that a set is compared with, by turn
+CENTRES = (8, 40, 40)  # that a set is compared with, by turn
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -226,7 +226,8 @@ def group_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PER
     first = sets.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
     def texts_of(pairs: DataFrame, name: str) -> DataFrame:
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(first, "set_id")
+        ids = pairs.select(F.col("a").alias("set_id")).distinct().union(pairs.select("b").distinct()).distinct()
+        ids = ids.join(first, "set_id")
         ids = broadcast_if_small(written(ids, f"{name}-ids"))
         return written(docs.select("doc_id", "text").join(ids, "doc_id").dropDuplicates(["set_id"])
                        .select("set_id", "text"), f"{name}-texts")
