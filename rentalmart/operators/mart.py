@@ -213,7 +213,7 @@ def fact_rental(src: Sources, place: DataFrame, store: DataFrame, film: DataFram
 def build_mart(src: Sources) -> Mart:
     """The whole mart as lazy DataFrames; nothing is computed until an action."""
     place, store, film, date = dim_place(src), dim_store(src), dim_film(src), dim_date(src)
-    return Mart(place, store, film, date, fact_rental(src, place, store, film, date))
+    return Mart(place, store, film, date, fact_rental_traced(src, place, store, film, date))
 
 
 def build_mart_staged(src: Sources, folder: str, traced: bool = False) -> Mart:

@@ -113,13 +113,13 @@ def dropped_rentals(src: Sources) -> DataFrame:
     return r.select("rental_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def approx_renters_store_month(src: Sources, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct renters (HyperLogLog++) and exact rentals per copy's store and month."""
+def approx_renters_store_month(src: Sources, size: int = 14) -> DataFrame:
+    """Estimated distinct renters (HyperLogLog sketch of 2**size registers) and exact rentals per copy's store and month."""
     r = (src.rental_distinct.where(F.col("rental_date").isNotNull())
          .join(src.inventory.select("inventory_id", "store_id"), "inventory_id"))
     return r.groupBy("store_id", F.year("rental_date").cast("int").alias("year"),
                      F.month("rental_date").cast("int").alias("month")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("renters"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", size)).cast("double").alias("renters"),
         F.count(F.lit(1)).alias("rentals"))
 
 

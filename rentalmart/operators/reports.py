@@ -7,10 +7,10 @@ measures repeat per actor, so totals over actors are not totals over rentals.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentalmart.operators.mart import FactRows, Mart, fact_by_actor, title_actor_names
@@ -30,11 +30,19 @@ ATTRIBUTES = {
 }
 
 
-def _named(where: str | Column | None) -> set[str]:
+def _named(spark: SparkSession, where: str | Column | None) -> set[str]:
+    """Attributes that a filter refers to: those without which Spark cannot resolve it."""
     if where is None:
         return set()
-    text = where if isinstance(where, str) else str(where)
-    return {w for w in re.findall(r"[A-Za-z_][A-Za-z_0-9]*", text) if w in ATTRIBUTES}
+
+    def needed(name: str) -> bool:
+        try:
+            spark.range(0).select(*[F.lit(None).alias(other) for other in ATTRIBUTES if other != name]).where(where)
+        except AnalysisException:
+            return True
+        return False
+
+    return {name for name in ATTRIBUTES if needed(name)}
 
 
 def summarize(mart: Mart | FactRows, by: Sequence[str], where: str | Column | None = None) -> DataFrame:
@@ -47,7 +55,8 @@ def summarize(mart: Mart | FactRows, by: Sequence[str], where: str | Column | No
     unknown = [c for c in by if c not in ATTRIBUTES]
     if unknown:
         raise ValueError(f"unknown attributes {unknown}; choose from {sorted(ATTRIBUTES)}")
-    used = set(by) | _named(where)
+    facts = mart.facts if isinstance(mart, FactRows) else mart.fact_rental
+    used = set(by) | _named(facts.sparkSession, where)
     rows = _fact_rows(mart, used)
     if where is not None:
         rows = rows.where(where)
@@ -107,14 +116,14 @@ def places_without_rentals(mart: Mart | FactRows) -> DataFrame:
             .select(*place))
 
 
-def approx_distinct_titles(mart: Mart | FactRows, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct titles rented per customer country and year (HyperLogLog++)."""
+def approx_distinct_titles(mart: Mart | FactRows, size: int = 14) -> DataFrame:
+    """Estimated distinct titles rented per customer country and year (HyperLogLog sketch of 2**size registers)."""
     if isinstance(mart, FactRows):
         return mart.facts.groupBy("country", "year").agg(
-            F.approx_count_distinct("title", rsd).cast("double").alias("titles"))
+            F.hll_sketch_estimate(F.hll_sketch_agg("title", size)).cast("double").alias("titles"))
     rows = (mart.fact_rental.select("place_key", "film_key", "date_key")
             .join(mart.dim_place.select("place_key", "country"), "place_key")
             .join(mart.dim_film.select("film_key", "title"), "film_key")
             .join(mart.dim_date.select("date_key", "year"), "date_key"))
     return rows.groupBy("country", "year").agg(
-        F.approx_count_distinct("title", rsd).cast("double").alias("titles"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("title", size)).cast("double").alias("titles"))

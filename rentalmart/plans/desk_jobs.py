@@ -19,9 +19,10 @@ def _src(spark: SparkSession, folder: str) -> Sources:
 
 
 def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Write failing requests to a quarantine table and return them with their reason."""
+    """Write failing requests to a quarantine table, the others beside it, and return the failing ones' reasons."""
     run = new_run_dir(spark, "validate_requests")
-    _, failed = RQ.validate_requests(_src(spark, folder).desk_request)
+    valid, failed = RQ.validate_requests(_src(spark, folder).desk_request)
+    valid.write.parquet(f"{run}/requests")
     failed.write.parquet(f"{run}/quarantine")
     return spark.read.parquet(f"{run}/quarantine").select("request_id", "reason")
 

@@ -1,103 +1,4 @@
-"""Reference SQL (DuckDB) for the mart reports, over the source tables as views.
-
-The mart's surrogate keys are a one-to-one renaming of natural values, so a
-report through the keys equals the same report over the natural values; these
-queries use the natural values directly.
-"""
-
-MART_BASE = """
-WITH r AS (SELECT DISTINCT * FROM rental),
-places AS (
-  SELECT a.address_id, co.country, ci.city, a.address
-  FROM address a JOIN city ci ON a.city_id = ci.city_id
-  JOIN country co ON ci.country_id = co.country_id),
-cust AS (SELECT p.customer_id, pl.country, pl.city, pl.address
-         FROM patron p JOIN places pl ON p.address_id = pl.address_id),
-fc AS (SELECT f.film_id, c.name AS category, f.title
-       FROM film f JOIN film_category x ON f.film_id = x.film_id
-       JOIN category c ON x.category_id = c.category_id),
-fa AS (SELECT DISTINCT film_id, actor_id FROM film_actor),
-film_rows AS (
-  SELECT fc.category, fc.title,
-         string_agg(a.first_name || ' ' || a.last_name, ', '
-                    ORDER BY a.first_name COLLATE es, a.last_name COLLATE es, a.actor_id) AS actors
-  FROM fc JOIN fa ON fc.film_id = fa.film_id JOIN actor a ON fa.actor_id = a.actor_id
-  GROUP BY fc.category, fc.title),
-facts AS (
-  SELECT r.rental_id, cu.country, cu.city, cu.address, i.store_id, fc.category, fc.title,
-         CAST(year(r.rental_date) AS INTEGER) AS year, CAST(month(r.rental_date) AS INTEGER) AS month,
-         CAST(day(r.rental_date) AS INTEGER) AS day, 1 AS rental_count,
-         CASE WHEN r.return_date IS NULL THEN 500
-              ELSE 500 * greatest(1, CAST(date_part('day', r.return_date - r.rental_date) AS INTEGER))
-         END AS amount
-  FROM r JOIN inventory i ON r.inventory_id = i.inventory_id
-  JOIN fc ON i.film_id = fc.film_id
-  JOIN film_rows fr ON fr.category = fc.category AND fr.title = fc.title
-  JOIN cust cu ON r.customer_id = cu.customer_id
-  WHERE r.rental_date IS NOT NULL),
-pieces AS (
-  SELECT category, title, trim(piece) AS actor
-  FROM (SELECT category, title, unnest(string_split(actors, ',')) AS piece FROM film_rows)
-  WHERE trim(piece) <> ''),
-actor_facts AS (
-  SELECT f.*, p.actor FROM facts f JOIN pieces p ON f.category = p.category AND f.title = p.title)
-"""
-
-
-def _summary(by: str, source: str = "facts", where: str = "") -> str:
-    return (MART_BASE + f"SELECT {by}, CAST(sum(rental_count) AS BIGINT) AS rentals, "
-            f"CAST(sum(amount) AS BIGINT) AS amount FROM {source} {where} GROUP BY {by}")
-
-
-SUMMARY_CATEGORY_MONTH_SQL = _summary("category, year, month")
-SUMMARY_STORE_SQL = _summary("store_id")
-SUMMARY_STORE_MONTH_SQL = _summary("store_id, year, month")
-SUMMARY_STORE_CATEGORY_SQL = _summary("store_id, category")
-SUMMARY_COUNTRY_SQL = _summary("country")
-SUMMARY_CITY_SQL = _summary("country, city")
-SUMMARY_FILM_SQL = _summary("category, title")
-SUMMARY_DAY_SQL = _summary("year, month, day")
-SUMMARY_YEAR_SQL = _summary("year")
-SUMMARY_ACTOR_SQL = _summary("actor", "actor_facts")
-SUMMARY_ACTOR_CATEGORY_SQL = _summary("actor, category", "actor_facts")
-SUMMARY_FILTERED_SQL = _summary("country, category", "facts", "WHERE year = 2024")
-MART_ENTRY_SQL = SUMMARY_CATEGORY_MONTH_SQL
-
-CATEGORY_SHARE_BY_MONTH_SQL = MART_BASE + """,
-m AS (SELECT category, year, month, CAST(sum(rental_count) AS BIGINT) AS rentals
-      FROM facts GROUP BY category, year, month)
-SELECT category, year, month, rentals,
-       CAST(rentals AS DOUBLE) / sum(rentals) OVER (PARTITION BY year, month) AS share
-FROM m"""
-
-MONTHLY_RUNNING_AMOUNT_SQL = MART_BASE + """,
-m AS (SELECT store_id, year, month, CAST(sum(amount) AS BIGINT) AS amount
-      FROM facts GROUP BY store_id, year, month)
-SELECT store_id, year, month, amount,
-       CAST(sum(amount) OVER (PARTITION BY store_id ORDER BY year, month
-                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_amount
-FROM m"""
-
-TOP_TITLES_BY_AMOUNT_SQL = MART_BASE + """,
-m AS (SELECT category, title, CAST(sum(rental_count) AS BIGINT) AS rentals,
-             CAST(sum(amount) AS BIGINT) AS amount FROM facts GROUP BY category, title)
-SELECT CAST(row_number() OVER (ORDER BY amount DESC, rentals DESC, category, title) AS INTEGER) AS rank,
-       category, title, rentals, amount
-FROM m ORDER BY rank LIMIT 10"""
-
-PLACES_WITHOUT_RENTALS_SQL = MART_BASE + """
-SELECT DISTINCT country, city, address FROM places
-EXCEPT
-SELECT DISTINCT country, city, address FROM facts"""
-
-ACTOR_NAMES_SQL = MART_BASE + """
-SELECT actor, CAST(count(DISTINCT category || chr(0) || title) AS BIGINT) AS film_rows,
-       CAST(count(*) AS BIGINT) AS mentions
-FROM pieces GROUP BY actor"""
-
-CHECK_NOT_NULL_SQL = MART_BASE + """
-SELECT 'dim_film' AS table_name, 'actors' AS column_name, CAST(count(*) AS BIGINT) AS null_rows
-FROM film_rows WHERE actors IS NULL HAVING count(*) > 0"""
+"""Reference SQL (DuckDB) for constraint checks and source references, over the source tables as views."""
 
 CHECK_ROWS_SQL = """
 SELECT CAST(NULL AS VARCHAR) AS table_name, CAST(NULL AS VARCHAR) AS check_name,
@@ -107,17 +8,6 @@ CHECK_REFERENCES_SQL = """
 SELECT CAST(NULL AS VARCHAR) AS table_name, CAST(NULL AS VARCHAR) AS column_name,
        CAST(NULL AS BIGINT) AS orphan_rows WHERE false"""
 
-REFRESH_MART_SQL = MART_BASE + """
-SELECT 'dim_place' AS table_name, CAST(count(*) AS BIGINT) AS row_count
-  FROM (SELECT DISTINCT country, city, address FROM places)
-UNION ALL SELECT 'dim_store', CAST(count(*) AS BIGINT)
-  FROM (SELECT store_id FROM inventory UNION SELECT store_id FROM patron) WHERE store_id IS NOT NULL
-UNION ALL SELECT 'dim_film', CAST(count(*) AS BIGINT) FROM film_rows
-UNION ALL SELECT 'dim_date', CAST(count(*) AS BIGINT)
-  FROM (SELECT DISTINCT year(rental_date), month(rental_date), day(rental_date)
-        FROM rental WHERE rental_date IS NOT NULL)
-UNION ALL SELECT 'fact_rental', CAST(count(*) AS BIGINT) FROM facts"""
-
 SOURCE_REFERENCES_SQL = """
 WITH refs AS (
   SELECT 'city' AS child_table, 'country_id' AS child_column,

@@ -78,12 +78,14 @@ class MartStore:
         """Write, check and publish ``mart``; return the new version.
 
         Raises :class:`MartValidationError` without publishing when any
-        declared constraint fails on the written tables.
+        declared constraint fails on the written tables, and ``ValueError`` when
+        the facts don't say which rental each comes from.
         """
+        if "rental_id" not in mart.fact_rental.columns:
+            raise ValueError("the fact table to publish needs its rental_id column")
         version = new_version()
         for table, df in mart.tables().items():
-            traced = table == "fact_rental" and "rental_id" in df.columns
-            df.to(FACT_FILE_SCHEMA if traced else MART_SCHEMAS[table]).write.parquet(self.version_path(version, table))
+            df.to(FACT_FILE_SCHEMA if table == "fact_rental" else MART_SCHEMAS[table]).write.parquet(self.version_path(version, table))
         return self._check_and_mark(version)
 
     def refresh(self, src: Sources) -> str:

@@ -71,20 +71,20 @@ def pending_rentals(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 class _VersionTops:
-    """Largest fact key, date key and rental id of each published version, computed once per version."""
+    """Largest fact key and date key of each published version, computed once per version."""
 
     def __init__(self, store: MartStore):
         self.store = store
-        self.seen: dict[str, tuple[int, int, int]] = {}
+        self.seen: dict[str, tuple[int, int]] = {}
 
-    def get(self, version: str) -> tuple[int, int, int]:
+    def get(self, version: str) -> tuple[int, int]:
         if version not in self.seen:
             facts = self.store.spark.read.parquet(self.store.version_path(version, "fact_rental"))
-            # A version published without the rental column cannot be matched by rental.
-            rental = F.max("rental_id") if "rental_id" in facts.columns else F.lit(None)
-            row = facts.agg(F.max("fact_key"), rental).first()
+            if "rental_id" not in facts.columns:
+                raise ValueError(f"the facts of version {version} lack rental_id; publish the mart again")
+            row = facts.agg(F.max("fact_key")).first()
             day = self.store.read(version).dim_date.agg(F.max("date_key")).first()
-            self.seen[version] = (row[0] or 0, day[0] or 0, row[1] or 0)
+            self.seen[version] = (row[0] or 0, day[0] or 0)
         return self.seen[version]
 
 
@@ -101,7 +101,7 @@ def fact_batch_handler(src: Sources, store: MartStore, state_dir: str):
         if version is None:
             raise FileNotFoundError(f"no published mart under {store.root}")
         mart = store.read(version)
-        top_fact, top_day, top_rental = tops.get(version)
+        top_fact, top_day = tops.get(version)
         marks = _of_version(tables.read("marks", MARK_SCHEMA), version, batch_id)
         last = marks.agg(F.max("last_fact_key"), F.max("last_date_key")).first()
         top_fact, top_day = max(top_fact, last[0] or 0), max(top_day, last[1] or 0)
@@ -109,11 +109,8 @@ def fact_batch_handler(src: Sources, store: MartStore, state_dir: str):
         rentals = batch.select(*SOURCE_SCHEMAS["rental"].fieldNames()).dropDuplicates(["rental_id"])
         ids = rentals.select("rental_id")
         seen = _of_version(tables.read("facts", FACT_OUT_SCHEMA), version, batch_id).select("rental_id")
-        # Only ids up to the largest published one can be published already;
-        # a batch of newer rentals skips the scan of the published facts.
-        if ids.where(F.col("rental_id") <= top_rental).limit(1).count():
-            published = spark.read.parquet(store.version_path(version, "fact_rental")).select("rental_id")
-            seen = published.where(F.col("rental_id") <= top_rental).unionByName(seen)
+        published = spark.read.parquet(store.version_path(version, "fact_rental")).select("rental_id")
+        seen = published.unionByName(seen)
         done = seen.join(ids, "rental_id", "left_semi").distinct()
         fresh = rentals.join(done, "rental_id", "left_anti")
 
