@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import re
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -28,7 +29,7 @@ from rentalmart.session import new_run_dir
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEPARATOR = 0
 ROWS_PER_GROUP = 20_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000
 CACHED_CHARS = 40
 _WORDS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
@@ -49,7 +50,8 @@ class ByteEncoder:
         self.known: dict[str, bytes] = {}
 
     def _word(self, word: str) -> bytes:
-        packed = np.array(self.encoding.encode_ordinary(word), "<u4").tobytes()
+        ids = self.encoding.encode_ordinary(word)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) <= CACHED_CHARS:
             if len(self.known) >= CACHED_WORDS:
                 self.known.clear()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -14,7 +15,7 @@ from rentalmart.llm.batches import map_slices
 
 SPACE = "▁"  # stands for a space in normalised text
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000
 CACHED_CHARS = 40
 
 
@@ -42,7 +43,7 @@ class PieceEncoder:
 
     def _word(self, word: str) -> bytes:
         ids = self.model.encode(word[1:]) if len(word) > 1 else [self.space_id]
-        packed = np.array(ids, "<u4").tobytes()
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) <= CACHED_CHARS:
             if len(self.known) >= CACHED_WORDS:
                 self.known.clear()
