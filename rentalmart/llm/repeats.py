@@ -6,6 +6,10 @@ nearby words alone, so a repeated passage has suffixes kept at the same places
 in every text. Suffixes are brought together by their first words; each is
 compared with the first of its equals, and the matches found along one pair of
 texts are joined and extended left and right, word by word.
+
+Where such a match ends, another text may go on alike. The passages that reach
+beyond an end, at most ``NEIGHBOURS`` - 1 on each side, are therefore brought
+together in the same way, so that none is missed.
 """
 
 from __future__ import annotations
@@ -21,7 +25,8 @@ from rentalmart.session import new_run_dir
 PASSAGE_WORDS = 50
 GROUP_WORDS = 4
 NEIGHBOURS = 16
-START_WORDS = PASSAGE_WORDS - NEIGHBOURS + 1  # words of a passage that surely follow its first minimiser
+REACH = NEIGHBOURS - 1  # most words of a passage before its first minimiser
+START_WORDS = PASSAGE_WORDS - REACH
 
 
 def minimisers(words: np.ndarray) -> np.ndarray:
@@ -52,44 +57,65 @@ def _suffixes(docs: DataFrame) -> DataFrame:
     return map_slices(docs.select("doc_id", "text"), "start long, doc_id long, at int", make)
 
 
-def _matches(suffixes: DataFrame) -> DataFrame:
-    """Runs of suffixes of one text that follow one another in the first text too.
+def _matches(starts: DataFrame, size: int) -> DataFrame:
+    """Runs of places that follow one another in the first text too; ``start`` stands for the ``size`` words from one on.
 
     Returns ``doc_id``, ``first_doc_id``, the words ``begin`` to ``end`` of the
-    match and ``shift``, what to add for their place in the first text.
+    match and ``shift``, what to add for their place in the first text. That may
+    be the same text, further on.
     """
-    firsts = suffixes.groupBy("start").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
-    shared = suffixes.join(firsts.filter("first_doc_id < _last").drop("_last"), "start")
-    places = shared.filter("doc_id = first_doc_id").groupBy("start").agg(F.min("at").alias("first_at"))
+    firsts = (starts.groupBy("start").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("_last"))
+              .filter("first.doc_id < _last").select("start", F.col("first.doc_id").alias("first_doc_id"),
+                                                     F.col("first.at").alias("first_at")))
     along = Window.partitionBy("doc_id", "first_doc_id", "shift").orderBy("at")
-    paired = (shared.filter("doc_id > first_doc_id").join(places, "start")
+    paired = (starts.join(firsts, "start").filter("doc_id > first_doc_id or at > first_at")
               .withColumn("shift", F.col("first_at") - F.col("at")))
-    apart = F.coalesce(F.col("at") - F.lag("at").over(along) > START_WORDS, F.lit(True))
+    apart = F.coalesce(F.col("at") - F.lag("at").over(along) > size, F.lit(True))
     return (paired.withColumn("_run", apart.cast("int")).withColumn("_run", F.sum("_run").over(along))
             .groupBy("doc_id", "first_doc_id", "shift", "_run")
-            .agg(F.min("at").alias("begin"), (F.max("at") + START_WORDS).alias("end")).drop("_run"))
+            .agg(F.min("at").alias("begin"), (F.max("at") + size).alias("end")).drop("_run"))
 
 
 def _surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """Hashes of the words before ``begin`` and from ``end`` on, as many as a match can be extended by."""
-    wanted = places.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("places"))
-    reach = NEIGHBOURS - 1
+    """Hashes of the words before ``begin`` and from ``end`` on, as many as a match can be extended by.
+
+    Where ``own`` is true, ``left`` and ``right`` have the hashes of the
+    passages that begin before ``begin`` or end after ``end`` by no more than that.
+    """
+    wanted = places.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end", "own")).alias("places"))
 
     def make():
         def work(rows):
-            out = {name: [] for name in ("doc_id", "begin", "end", "before", "after")}
-            for doc_id, text, own in zip(rows["doc_id"], rows["text"], rows["places"], strict=True):
+            out = {name: [] for name in ("doc_id", "begin", "end", "own", "before", "after", "left", "right")}
+            for doc_id, text, places in zip(rows["doc_id"], rows["text"], rows["places"], strict=True):
                 words = word_hashes(text)[0]
-                for begin, end in ((x["begin"], x["end"]) for x in own):
-                    values = (doc_id, begin, end, words[max(0, begin - reach):begin].tobytes(),
-                              words[end:end + reach].tobytes())
+                passages = window_hashes(words, PASSAGE_WORDS)
+                for begin, end, own in ((x["begin"], x["end"], x["own"]) for x in places):
+                    values = (doc_id, begin, end, own, words[max(0, begin - REACH):begin].tobytes(),
+                              words[end:end + REACH].tobytes(),
+                              passages[max(0, begin - REACH):begin].tobytes() if own else None,
+                              passages[_first_beyond(end):end + REACH + 1 - PASSAGE_WORDS].tobytes() if own else None)
                     for name, value in zip(out, values, strict=True):
                         out[name].append(value)
             return out
         return work
 
     texts = docs.select("doc_id", "text").filter("text is not null").join(wanted, "doc_id")
-    return map_slices(texts, "doc_id long, begin int, end int, before binary, after binary", make)
+    return map_slices(texts, "doc_id long, begin int, end int, own boolean, before binary, after binary, left binary, "
+                             "right binary", make)
+
+
+def _first_beyond(end: int) -> int:
+    """Where the first passage begins that ends after ``end``."""
+    return max(0, end + 1 - PASSAGE_WORDS)
+
+
+def _passages_beyond(row: dict, before: int, after: int) -> dict[int, int]:
+    """Hashes, by first word, of the passages that a match extended by so many words doesn't hold."""
+    left, right = (np.frombuffer(row[name], np.int64).tolist() for name in ("left", "right"))
+    found = {at: x for at, x in enumerate(left, max(0, row["begin"] - REACH)) if at < row["begin"] - before}
+    return found | {at: x for at, x in enumerate(right, _first_beyond(row["end"]))
+                    if at + PASSAGE_WORDS > row["end"] + after}
 
 
 def _equal_words(one: bytes, other: bytes) -> int:
@@ -122,34 +148,41 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    matches = written(_matches(written(_suffixes(docs), "suffixes")), "matches")
-    own = matches.select("doc_id", "begin", "end")
+    matches = written(_matches(written(_suffixes(docs), "suffixes"), START_WORDS), "matches")
+    own = matches.select("doc_id", "begin", "end", F.lit(True).alias("own"))
     first = matches.select(F.col("first_doc_id").alias("doc_id"), (F.col("begin") + F.col("shift")).alias("begin"),
-                           (F.col("end") + F.col("shift")).alias("end"))
-    around = written(_surroundings(docs, own.union(first).distinct()).dropDuplicates(["doc_id", "begin", "end"]),
+                           (F.col("end") + F.col("shift")).alias("end"), F.lit(False).alias("own"))
+    around = written(_surroundings(docs, own.union(first).distinct()).dropDuplicates(["doc_id", "begin", "end", "own"]),
                      "surroundings")
-    around_first = around.select(F.col("doc_id").alias("first_doc_id"), F.col("begin").alias("first_begin"),
-                                 F.col("end").alias("first_end"), F.col("before").alias("first_before"),
-                                 F.col("after").alias("first_after"))
-    both = (matches.join(around, ["doc_id", "begin", "end"])
+    around_first = around.filter("not own").select(
+        F.col("doc_id").alias("first_doc_id"), F.col("begin").alias("first_begin"), F.col("end").alias("first_end"),
+        F.col("before").alias("first_before"), F.col("after").alias("first_after"))
+    both = (matches.join(around.filter("own").drop("own"), ["doc_id", "begin", "end"])
             .withColumns({"first_begin": F.col("begin") + F.col("shift"), "first_end": F.col("end") + F.col("shift")})
             .join(around_first, ["first_doc_id", "first_begin", "first_end"]))
 
     def make():
-        def work(rows):
-            left = [_equal_words(_turned(a), _turned(b)) for a, b in zip(rows["before"], rows["first_before"],
-                                                                         strict=True)]
-            right = [_equal_words(a, b) for a, b in zip(rows["after"], rows["first_after"], strict=True)]
-            begin = np.array(rows["begin"], np.int64) - np.array(left, np.int64)
-            return {"doc_id": rows["doc_id"], "begin_word": begin,
-                    "end_word": np.array(rows["end"], np.int64) + np.array(right, np.int64),
-                    "first_doc_id": rows["first_doc_id"],
-                    "first_begin_word": begin + np.array(rows["shift"], np.int64)}
+        def work(columns):
+            out = {name: [] for name in ("doc_id", "first_doc_id", "shift", "begin", "end", "start", "at")}
+            for values in zip(*columns.values(), strict=True):
+                row = dict(zip(columns, values, strict=True))
+                before = _equal_words(_turned(row["before"]), _turned(row["first_before"]))
+                after = _equal_words(row["after"], row["first_after"])
+                beyond = _passages_beyond(row, before, after)
+                for name, value in zip(out, (row["doc_id"], row["first_doc_id"], row["shift"], row["begin"] - before,
+                                             row["end"] + after, beyond.values(), beyond), strict=True):
+                    out[name].append(list(value) if name in ("start", "at") else value)
+            return out
         return work
 
-    extended = map_slices(both, "doc_id long, begin_word long, end_word long, first_doc_id long, first_begin_word long",
-                          make)
-    return extended.filter(F.col("end_word") - F.col("begin_word") >= PASSAGE_WORDS)
+    extended = written(map_slices(both, "doc_id long, first_doc_id long, shift int, begin int, end int, "
+                                        "start array<long>, at array<int>", make), "extended")
+    beyond = extended.select("doc_id", F.explode(F.arrays_zip("start", "at")).alias("_one")).select(
+        "doc_id", "_one.start", "_one.at")
+    return (extended.drop("start", "at").unionByName(_matches(beyond, PASSAGE_WORDS))
+            .filter((F.col("doc_id") > F.col("first_doc_id")) & (F.col("end") - F.col("begin") >= PASSAGE_WORDS))
+            .select("doc_id", F.col("begin").cast("long").alias("begin_word"), F.col("end").cast("long").alias("end_word"),
+                    "first_doc_id", (F.col("begin") + F.col("shift")).cast("long").alias("first_begin_word")))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

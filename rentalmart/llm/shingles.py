@@ -10,7 +10,7 @@ _FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2 ** 64
 _MASK = (1 << 64) - 1
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the factor and of its inverse, for positions below ``size``."""
     return tuple(np.multiply.accumulate(np.concatenate((np.ones(1, np.uint64), np.full(size - 1, x, np.uint64))))
@@ -43,10 +43,10 @@ def word_hashes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` words, in order."""
     n = max(0, len(words) - size + 1)
-    total = np.full(n, size, np.uint64)
-    for i in range(size):
-        total = total * np.uint64(_FACTOR) + words[i:i + n]
-    return mix(total)
+    powers, inverses = _powers(1 << max(16, len(words).bit_length()))
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * powers[:len(words)], out=sums[1:])
+    return mix((sums[size:size + n] - sums[:n]) * inverses[:n] + np.uint64(size))
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
