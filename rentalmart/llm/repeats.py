@@ -57,16 +57,21 @@ def _suffixes(docs: DataFrame) -> DataFrame:
     return map_slices(docs.select("doc_id", "text"), "start long, doc_id long, at int", make)
 
 
-def _matches(starts: DataFrame, size: int) -> DataFrame:
+def _first_places(starts: DataFrame) -> DataFrame:
+    """The first place of every ``start`` that several texts have."""
+    return (starts.groupBy("start").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("_last"))
+            .filter("first.doc_id < _last")
+            .select("start", F.col("first.doc_id").alias("first_doc_id"), F.col("first.at").alias("first_at")))
+
+
+def _matches(starts: DataFrame, firsts: DataFrame, size: int) -> DataFrame:
     """Runs of places that follow one another in the first text too; ``start`` stands for the ``size`` words from one on.
 
     Returns ``doc_id``, ``first_doc_id``, the words ``begin`` to ``end`` of the
     match and ``shift``, what to add for their place in the first text. That may
-    be the same text, further on.
+    be the same text, further on. ``firsts`` should be a written table: a join
+    with it can then be split where very many texts share a start.
     """
-    firsts = (starts.groupBy("start").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("_last"))
-              .filter("first.doc_id < _last").select("start", F.col("first.doc_id").alias("first_doc_id"),
-                                                     F.col("first.at").alias("first_at")))
     along = Window.partitionBy("doc_id", "first_doc_id", "shift").orderBy("at")
     paired = (starts.join(firsts, "start").filter("doc_id > first_doc_id or at > first_at")
               .withColumn("shift", F.col("first_at") - F.col("at")))
@@ -148,7 +153,8 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    matches = written(_matches(written(_suffixes(docs), "suffixes"), START_WORDS), "matches")
+    suffixes = written(_suffixes(docs), "suffixes")
+    matches = written(_matches(suffixes, written(_first_places(suffixes), "first-suffixes"), START_WORDS), "matches")
     own = matches.select("doc_id", "begin", "end", F.lit(True).alias("own"))
     first = matches.select(F.col("first_doc_id").alias("doc_id"), (F.col("begin") + F.col("shift")).alias("begin"),
                            (F.col("end") + F.col("shift")).alias("end"), F.lit(False).alias("own"))
@@ -179,7 +185,8 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                                         "start array<long>, at array<int>", make), "extended")
     beyond = extended.select("doc_id", F.explode(F.arrays_zip("start", "at")).alias("_one")).select(
         "doc_id", "_one.start", "_one.at")
-    return (extended.drop("start", "at").unionByName(_matches(beyond, PASSAGE_WORDS))
+    others = _matches(beyond, written(_first_places(beyond), "first-beyond"), PASSAGE_WORDS)
+    return (extended.drop("start", "at").unionByName(others)
             .filter((F.col("doc_id") > F.col("first_doc_id")) & (F.col("end") - F.col("begin") >= PASSAGE_WORDS))
             .select("doc_id", F.col("begin").cast("long").alias("begin_word"), F.col("end").cast("long").alias("end_word"),
                     "first_doc_id", (F.col("begin") + F.col("shift")).cast("long").alias("first_begin_word")))
