@@ -5,7 +5,7 @@ Every job counts a rental once even when the export delivered its row twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentalmart.functions.charge import charge, days_out
@@ -113,6 +113,29 @@ def dropped_rentals(src: Sources) -> DataFrame:
     return r.select("rental_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def late_returns_by_store(src: Sources, as_of: Column) -> DataFrame:
+    """Open rentals that are out for longer than usual in their copy's store, per store and film.
+
+    ``usual_days`` is the smallest number of whole days within which at least
+    half of the store's returned rentals came back. It is found on the number
+    of rentals of each length, so that a large store needs no sort of its rentals.
+    """
+    rentals = (src.rental_distinct.where(F.col("rental_date").isNotNull())
+               .join(src.inventory.select("inventory_id", "film_id", "store_id"), "inventory_id"))
+    by_days = Window.partitionBy("store_id").orderBy("days")
+    usual = (rentals.where(F.col("return_date") >= F.col("rental_date"))
+             .groupBy("store_id", days_out().alias("days")).count()
+             .withColumns({"_so_far": F.sum("count").over(by_days),
+                           "_all": F.sum("count").over(Window.partitionBy("store_id"))})
+             .where(2 * F.col("_so_far") >= F.col("_all")).groupBy("store_id").agg(F.min("days").alias("usual_days")))
+    late = (rentals.where(F.col("return_date").isNull()).join(usual, "store_id")
+            .where(days_out("rental_date", as_of) > F.col("usual_days"))
+            .groupBy("store_id", "film_id", "usual_days")
+            .agg(F.count(F.lit(1)).alias("late_rentals"), F.min("rental_date").alias("oldest")))
+    return late.join(src.film.select("film_id", "title"), "film_id", "left").select(
+        "store_id", "film_id", "title", "usual_days", "late_rentals", "oldest")
+
+
 def approx_renters_store_month(src: Sources, size: int = 14) -> DataFrame:
     """Estimated distinct renters (HyperLogLog sketch of 2**size registers) and exact rentals per copy's store and month."""
     r = (src.rental_distinct.where(F.col("rental_date").isNotNull())

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentalmart.operators import customers as C
+from rentalmart.operators import payments as P
 from rentalmart.operators import rentals as RT
 from rentalmart.operators import search as S
 from rentalmart.sources.tables import Sources
@@ -46,6 +48,19 @@ def dropped_rentals(spark: SparkSession, folder: str) -> DataFrame:
     return RT.dropped_rentals(Sources(spark, folder))
 
 
+def late_returns_by_store(spark: SparkSession, folder: str, as_of: str = "2026-12-01 00:00:00") -> DataFrame:
+    """Rentals still out at ``as_of`` for longer than usual in their store."""
+    return RT.late_returns_by_store(Sources(spark, folder), F.lit(as_of).cast("timestamp_ntz"))
+
+
+def payment_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return P.payment_anomalies(Sources(spark, folder))
+
+
+def revenue_vs_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return P.revenue_vs_payments(Sources(spark, folder))
+
+
 def approx_renters_store_month(spark: SparkSession, folder: str) -> DataFrame:
     return RT.approx_renters_store_month(Sources(spark, folder))
 

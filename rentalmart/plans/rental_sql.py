@@ -83,3 +83,29 @@ FROM patron
 WHERE store_id IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL AND email IS NOT NULL
 GROUP BY store_id, upper(first_name), upper(last_name), lower(email)
 HAVING count(*) >= 2"""
+
+LATE_RETURNS_BY_STORE_SQL = _R + """,
+c AS (SELECT r.*, i.film_id, i.store_id FROM r JOIN inventory i USING (inventory_id) WHERE rental_date IS NOT NULL),
+u AS (SELECT store_id, quantile_disc(CAST(date_part('day', return_date - rental_date) AS INTEGER), 0.5) AS usual_days
+      FROM c WHERE return_date >= rental_date GROUP BY store_id)
+SELECT store_id, film_id, any_value(title) AS title, any_value(usual_days) AS usual_days,
+       CAST(count(*) AS BIGINT) AS late_rentals, min(rental_date) AS oldest
+FROM c JOIN u USING (store_id) LEFT JOIN film USING (film_id)
+WHERE return_date IS NULL AND date_part('day', TIMESTAMP '2026-12-01' - rental_date) > usual_days
+GROUP BY store_id, film_id"""
+
+PAYMENT_ANOMALIES_SQL = _R + """,
+p AS (SELECT DISTINCT * FROM payment),
+n AS (SELECT rental_id, count(*) AS payments, sum(amount) AS paid FROM p GROUP BY rental_id),
+wrong AS (
+  SELECT rental_id, 'no_rental' AS problem FROM n WHERE rental_id NOT IN (SELECT rental_id FROM r)
+  UNION ALL SELECT rental_id, 'unpaid' FROM r WHERE rental_id NOT IN (SELECT rental_id FROM n)
+  UNION ALL SELECT rental_id, 'paid_twice' FROM n WHERE payments > 1 AND rental_id IN (SELECT rental_id FROM r)
+  UNION ALL SELECT rental_id, CASE WHEN p.customer_id <> r.customer_id THEN 'other_customer'
+                                   WHEN p.staff_id <> r.staff_id THEN 'other_staff' ELSE 'other_time' END
+  FROM r JOIN p USING (rental_id) JOIN n USING (rental_id)
+  WHERE payments = 1 AND (p.customer_id <> r.customer_id OR p.staff_id <> r.staff_id
+                          OR p.payment_date IS DISTINCT FROM r.rental_date OR r.rental_date IS NULL))
+SELECT rental_id, problem, CAST(coalesce(payments, 0) AS BIGINT) AS payments,
+       CAST(coalesce(paid, 0) AS DECIMAL(20, 2)) AS paid
+FROM wrong LEFT JOIN n USING (rental_id)"""

@@ -21,6 +21,11 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
+PAYMENT_SCHEMA = _schema(
+    ("payment_id", L), ("customer_id", L), ("staff_id", L), ("rental_id", L),
+    ("amount", MONEY), ("payment_date", TS),
+)
+
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "country": _schema(("country_id", L), ("country", S), ("last_update", TS)),
     "city": _schema(("city_id", L), ("city", S), ("country_id", L), ("last_update", TS)),
@@ -46,6 +51,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         ("rental_id", L), ("rental_date", TS), ("inventory_id", L), ("customer_id", L),
         ("staff_id", L), ("return_date", TS), ("last_update", TS),
     ),
+    "payment": PAYMENT_SCHEMA,
     "desk_request": _schema(
         ("request_id", L), ("requested_at", TS), ("kind", S),
         ("customer_id", L), ("inventory_id", L), ("staff_id", L), ("amount", MONEY),
@@ -62,11 +68,6 @@ KEYED_TABLES = {
     if name not in ("film_category", "film_actor")
 }
 
-PAYMENT_SCHEMA = _schema(
-    ("payment_id", L), ("customer_id", L), ("staff_id", L), ("rental_id", L),
-    ("amount", MONEY), ("payment_date", TS),
-)
-
 # The five mart tables: surrogate key first, then natural key or foreign keys.
 MART_SCHEMAS: dict[str, T.StructType] = {
     "dim_place": _schema(("place_key", L), ("country", S), ("city", S), ("address", S)),
