@@ -44,6 +44,16 @@ def refresh_mart(spark: SparkSession, folder: str) -> DataFrame:
     return store.counts(version)
 
 
+def mart_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the mart, name its tables and the per-actor view for SQL, and count each through its name."""
+    store, version = refresh(spark, folder)
+    counts = []
+    for name in store.name_views(version):
+        amount = "coalesce(sum(amount), 0)" if name.startswith("fact_") else "NULL"
+        counts.append(f"SELECT '{name}' AS view_name, count(*) AS row_count, CAST({amount} AS BIGINT) AS amount FROM {name}")
+    return spark.sql(" UNION ALL ".join(counts))
+
+
 def incremental_refresh(spark: SparkSession, folder: str, store: MartStore) -> DataFrame:
     """Bring the mart published in ``store`` up to date with the exports in ``folder``.
 

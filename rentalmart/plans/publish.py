@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentalmart.operators.incremental import incremental_dimensions, incremental_facts
-from rentalmart.operators.mart import DIM_STAGE, FACT_STAGE, Mart, build_mart_staged, write_dimensions
+from rentalmart.operators.mart import (DIM_STAGE, FACT_STAGE, Mart, build_mart_staged, fact_by_actor,
+                                       write_dimensions)
 from rentalmart.operators.quality import violations
 from rentalmart.sources.schemas import FACT_FILE_SCHEMA, MART_SCHEMAS, MART_TABLES
 from rentalmart.session import remove_own_folder
@@ -68,6 +69,18 @@ class MartStore:
                   for t in MART_TABLES}
         return Mart(**tables)
 
+    def name_views(self, version: str | None = None) -> list[str]:
+        """Name the mart tables and ``fact_by_actor`` for SQL, all of one version (default: the current one).
+
+        The names belong to the Spark session. Called again after a refresh,
+        they move to the new version.
+        """
+        mart = self.read(version)
+        views = mart.tables() | {"fact_by_actor": fact_by_actor(mart.fact_rental, mart.dim_film)}
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+        return list(views)
+
     def counts(self, version: str | None = None) -> DataFrame:
         """(table_name, row_count) recorded when ``version`` was published."""
         version = version or self.current_version()

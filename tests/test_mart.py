@@ -8,6 +8,7 @@ from rentalmart.operators import mart as M
 from rentalmart.operators import reports as R
 from rentalmart.operators.quality import check_not_null, check_references, check_rows, check_unique
 from rentalmart.plans.publish import MartStore, MartValidationError
+from rentalmart.sources.tables import Sources
 
 
 def _src(spark, **extra):
@@ -136,3 +137,19 @@ def test_publish_rejects_bad_version_and_keeps_previous(spark, tmp_path):
     assert store.current_version() == again
     counts = {r.table_name: r.row_count for r in store.counts().collect()}
     assert counts["fact_rental"] == 7 and counts["dim_film"] == 4
+
+
+def test_views_show_the_newest_version_after_a_refresh(spark, small, tmp_path):
+    src = Sources(spark, small)
+    store = MartStore(spark, str(tmp_path / "views"))
+    store.refresh(src.replace(rental=src.rental.limit(0)))
+    names = store.name_views()
+    assert spark.table("fact_rental").count() == spark.table("fact_by_actor").count() == 0
+    version = store.refresh(src)
+    store.name_views()
+    counts = {r.table_name: r.row_count for r in store.counts(version).collect()}
+    assert {name: spark.table(name).count() for name in names if name != "fact_by_actor"} == counts
+    by_actor = spark.sql("SELECT count(DISTINCT fact_key) FROM fact_by_actor").first()[0]
+    assert by_actor == counts["fact_rental"] > 0
+    for name in names:
+        spark.catalog.dropTempView(name)
