@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from rentalmart.functions.charge import charge
 from rentalmart.functions.keys import assign_keys
 from rentalmart.functions.text import COLLATION
-from rentalmart.sources.schemas import MART_SCHEMAS
+from rentalmart.sources.schemas import FACT_FILE_SCHEMA, MART_SCHEMAS
 from rentalmart.sources.tables import Sources
 
 
@@ -93,10 +93,10 @@ def dim_store(src: Sources) -> DataFrame:
 # ---------------------------------------------------------------- films
 
 def film_categories(src: Sources) -> DataFrame:
-    """(film_id, category, title) for every film and each category row that finds a category."""
+    """(film_id, category_id, category, title) for every film and each category row that finds a category."""
     cats = src.film_category.select("film_id", "category_id").join(
         src.category.select("category_id", F.col("name").alias("category")), "category_id")
-    return src.film.select("film_id", "title").join(cats, "film_id").select("film_id", "category", "title")
+    return src.film.select("film_id", "title").join(cats, "film_id").select("film_id", "category_id", "category", "title")
 
 
 _CAST_ORDER = (f"collate(first_name, '{COLLATION}'), collate(last_name, '{COLLATION}'), actor_id")
@@ -143,17 +143,17 @@ def dim_date(src: Sources) -> DataFrame:
 # ---------------------------------------------------------------- facts
 
 def copy_film_keys(src: Sources, store: DataFrame, film: DataFrame) -> DataFrame:
-    """(inventory_id, store_key, film_key) for each copy and each film row of its film.
+    """(inventory_id, store_key, film_key, category_id) for each copy and each category of its film.
 
     The copy side is far smaller than the rentals, so its joins are done once
     here and the rentals are joined to the result in a single step.
     """
     film_keys = film_categories(src).join(film.select("film_key", "category", "title"),
-                                          ["category", "title"]).select("film_id", "film_key")
+                                          ["category", "title"]).select("film_id", "film_key", "category_id")
     return (src.inventory.select("inventory_id", "film_id", "store_id")
             .join(store.select("store_id", "store_key"), "store_id")
             .join(film_keys, "film_id")
-            .select("inventory_id", "store_key", "film_key"))
+            .select("inventory_id", "store_key", "film_key", "category_id"))
 
 
 def customer_place_keys(src: Sources, place: DataFrame) -> DataFrame:
@@ -162,7 +162,7 @@ def customer_place_keys(src: Sources, place: DataFrame) -> DataFrame:
 
 def fact_rows(src: Sources, place: DataFrame, store: DataFrame, film: DataFrame,
               date: DataFrame, repeats: bool = False) -> DataFrame:
-    """Fact rows before the fact key: one per rental and film row, with ``rental_id`` kept.
+    """Fact rows before the fact key: one per rental and category of its film, with their ids kept.
 
     With ``repeats`` a rental delivered twice gives its fact rows twice, and
     the caller drops them (see :func:`fact_rental_traced`), which saves a
@@ -179,11 +179,12 @@ def fact_rows(src: Sources, place: DataFrame, store: DataFrame, film: DataFrame,
             .join(copy_film_keys(src, store, film), "inventory_id")
             .join(customer_place_keys(src, place), "customer_id")
             .join(days, ["year", "month", "day"])
-            .select("rental_id", "place_key", "store_key", "film_key", "date_key",
+            .select("rental_id", "category_id", "place_key", "store_key", "film_key", "date_key",
                     F.lit(1).cast("int").alias("rental_count"), "amount"))
 
 
-FACT_IDENTITY = ["rental_id", "film_key"]
+# Two categories may share a name, and then a film row, so the film key alone won't do.
+FACT_IDENTITY = ["rental_id", "film_key", "category_id"]
 
 # Folders, beside the mart tables, holding joined rows before their keys.
 FACT_STAGE = "_fact_rows"
@@ -192,22 +193,22 @@ DIM_STAGE = "_dimension_rows"
 
 def fact_rental_traced(src: Sources, place: DataFrame, store: DataFrame, film: DataFrame,
                        date: DataFrame, stage: str | None = None) -> DataFrame:
-    """The fact table with the ``rental_id`` each row comes from as a last column.
+    """The fact table with the ``rental_id`` and ``category_id`` each row comes from as last columns.
 
-    The published fact files carry ``rental_id`` so that a later incremental
-    refresh can tell which facts it already holds; readers that use the
-    declared mart schema never read that column. ``stage`` is a folder where
+    The published fact files carry them so that a later incremental refresh
+    can tell which facts it already holds; readers that use the declared mart
+    schema never read these columns. ``stage`` is a folder where
     the joined rows are written once before keys are assigned (see
     :func:`rentalmart.functions.keys.assign_keys`).
     """
     rows = fact_rows(src, place, store, film, date, repeats=True)
     keyed = assign_keys(rows, "fact_key", FACT_IDENTITY, stage=stage, distinct_on=FACT_IDENTITY)
-    return keyed.select(*MART_SCHEMAS["fact_rental"].fieldNames(), "rental_id")
+    return keyed.select(FACT_FILE_SCHEMA.fieldNames())
 
 
 def fact_rental(src: Sources, place: DataFrame, store: DataFrame, film: DataFrame,
                 date: DataFrame) -> DataFrame:
-    return fact_rental_traced(src, place, store, film, date).drop("rental_id")
+    return fact_rental_traced(src, place, store, film, date).select(MART_SCHEMAS["fact_rental"].fieldNames())
 
 
 def build_mart(src: Sources) -> Mart:
@@ -223,7 +224,7 @@ def build_mart_staged(src: Sources, folder: str, traced: bool = False) -> Mart:
     surrogate key is computed once and the fact plan joins plain scans. The
     joined fact rows are staged in ``folder/_fact_rows`` before their keys are
     assigned; that folder can be removed once the facts are written. With
-    ``traced`` the fact table keeps ``rental_id`` as a last column (see
+    ``traced`` the fact table keeps the ids each row comes from (see
     :func:`fact_rental_traced`).
     """
     dims = {"dim_place": dim_place(src), "dim_store": dim_store(src),
@@ -232,7 +233,7 @@ def build_mart_staged(src: Sources, folder: str, traced: bool = False) -> Mart:
     fact = fact_rental_traced(src, read["dim_place"], read["dim_store"], read["dim_film"], read["dim_date"],
                               stage=f"{folder}/{FACT_STAGE}")
     if not traced:
-        fact = fact.drop("rental_id")
+        fact = fact.select(MART_SCHEMAS["fact_rental"].fieldNames())
     return Mart(read["dim_place"], read["dim_store"], read["dim_film"], read["dim_date"], fact)
 
 

@@ -92,10 +92,10 @@ class MartStore:
 
         Raises :class:`MartValidationError` without publishing when any
         declared constraint fails on the written tables, and ``ValueError`` when
-        the facts don't say which rental each comes from.
+        the facts don't say which rental and category each comes from.
         """
-        if "rental_id" not in mart.fact_rental.columns:
-            raise ValueError("the fact table to publish needs its rental_id column")
+        if not set(FACT_FILE_SCHEMA.fieldNames()) <= set(mart.fact_rental.columns):
+            raise ValueError("the fact table to publish needs its rental_id and category_id columns")
         version = new_version()
         for table, df in mart.tables().items():
             df.to(FACT_FILE_SCHEMA if table == "fact_rental" else MART_SCHEMAS[table]).write.parquet(self.version_path(version, table))

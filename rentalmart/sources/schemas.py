@@ -82,9 +82,10 @@ MART_SCHEMAS: dict[str, T.StructType] = {
 
 MART_TABLES = tuple(MART_SCHEMAS)
 
-# The fact files as written: the declared fact columns plus the rental each row
-# comes from, which incremental refreshes use to recognise facts they hold.
-FACT_FILE_SCHEMA = T.StructType(list(MART_SCHEMAS["fact_rental"].fields) + [T.StructField("rental_id", L)])
+# The fact files as written: the declared fact columns plus the rental and category
+# each row comes from, by which incremental refreshes recognise facts they hold.
+FACT_FILE_SCHEMA = T.StructType([*MART_SCHEMAS["fact_rental"].fields, T.StructField("rental_id", L),
+                                 T.StructField("category_id", L)])
 
 # Declared constraints of the mart (its DDL), used by the quality checks.
 NOT_NULL = {

@@ -13,7 +13,7 @@ that is current when the batch runs, and appends them under that version:
   written to ``pending`` with the version; the next full refresh, which reads
   the source tables, picks it up;
 * fact keys continue above the version's largest fact key, in
-  (``rental_id``, ``film_key``) order.
+  order of rental, film row and category.
 
 A reader of version ``v`` takes its published tables plus the appended
 ``facts`` and ``dates`` rows whose ``version`` is ``v``. Batches write their

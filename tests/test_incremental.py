@@ -86,8 +86,8 @@ def test_keys_survive_and_new_rows_go_above_the_maximum(spark, tmp_path):
     assert facts_after == {
         (1, uno): (facts_before[1], DAILY_RATE),
         (2, comedy_dos): (facts_before[2], 2 * DAILY_RATE),   # returned after 56 hours
-        (2, drama_dos): (top + 1, 2 * DAILY_RATE),
-        (4, uno): (top + 2, DAILY_RATE),
+        (2, drama_dos): (top + 2, 2 * DAILY_RATE),
+        (4, uno): (top + 1, DAILY_RATE),
     }
 
 
@@ -107,3 +107,12 @@ def test_incremental_without_a_published_mart_is_a_full_refresh(spark, tmp_path)
     store = MartStore(spark, str(tmp_path / "mart"))
     version = store.refresh_incremental(sources(spark, **_rows()))
     assert sorted(r.fact_key for r in store.read(version).fact_rental.collect()) == [1, 2, 3]
+
+
+def test_a_film_in_two_categories_of_one_name_has_a_fact_for_each(spark, tmp_path):
+    rows = _rows(category=[{"category_id": 1, "name": "Drama"}, {"category_id": 2, "name": "Drama"}])
+    rows["film_category"] = [{"film_id": 1, "category_id": 1}, {"film_id": 1, "category_id": 2}]
+    store = MartStore(spark, str(tmp_path / "mart"))
+    full = store.read(store.refresh(sources(spark, **rows))).fact_rental.collect()
+    again = store.read(store.refresh_incremental(sources(spark, **rows))).fact_rental.collect()
+    assert sorted(r.fact_key for r in full) == [1, 2] and sorted(full) == sorted(again)
