@@ -136,6 +136,35 @@ def late_returns_by_store(src: Sources, as_of: Column) -> DataFrame:
         "store_id", "film_id", "title", "usual_days", "late_rentals", "oldest")
 
 
+def stock_use(src: Sources, as_of: Column) -> DataFrame:
+    """Hours that each store's copies spent with customers, per month, and their share of all its stock's hours.
+
+    An open rental lasts until ``as_of``; later time doesn't count. Rentals are
+    divided between months first, and those of a copy that begin at the same
+    moment become one row, so that a copy with very many rentals has no more
+    rows to sort than its months have moments.
+    """
+    end = F.least(F.coalesce("return_date", as_of), as_of)
+    month = F.explode(F.sequence(F.trunc("begin", "MM"), F.trunc("end", "MM"), F.expr("interval 1 month")))
+    begins, ends = F.col("month").cast("timestamp_ntz"), F.add_months("month", 1).cast("timestamp_ntz")
+    parts = (src.rental_distinct.select("inventory_id", F.col("rental_date").alias("begin"), end.alias("end"))
+             .where(F.col("begin") < F.col("end")).withColumn("month", month)
+             .groupBy("inventory_id", "month", F.greatest("begin", begins).alias("begin"))
+             .agg(F.max(F.least("end", ends)).alias("end")))
+    earlier = (Window.partitionBy("inventory_id", "month").orderBy("begin")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    new_from = F.greatest("begin", F.max("end").over(earlier))
+    used = (parts.withColumn("used", F.greatest(F.timestamp_diff("MICROSECOND", new_from, F.col("end")), F.lit(0)))
+            .groupBy("inventory_id", "month").agg(F.sum("used").alias("used")))
+    copies = src.inventory.groupBy("store_id").agg(F.count(F.lit(1)).alias("copies"))
+    by_store = (used.join(src.inventory.select("inventory_id", "store_id"), "inventory_id")
+                .groupBy("store_id", "month").agg(F.sum("used").alias("used")).where("used > 0"))
+    return by_store.join(copies, "store_id").select(
+        "store_id", F.year("month").alias("year"), F.month("month").alias("month"),
+        (F.col("used") / 3.6e9).alias("hours_out"),
+        (F.col("used") / (F.col("copies") * F.timestamp_diff("MICROSECOND", begins, ends))).alias("share_out"))
+
+
 def approx_renters_store_month(src: Sources, size: int = 14) -> DataFrame:
     """Estimated distinct renters (HyperLogLog sketch of 2**size registers) and exact rentals per copy's store and month."""
     r = (src.rental_distinct.where(F.col("rental_date").isNotNull())

@@ -104,12 +104,15 @@ def register_returns(log: DataFrame, src: Sources) -> RequestResult:
 
 # ------------------------------------------------------------------ checkouts only
 
-def _validity(co: DataFrame, src: Sources) -> DataFrame:
+def _validity(co: DataFrame, src: Sources, joined: DataFrame | None = None) -> DataFrame:
     copies = src.inventory.select("inventory_id", F.lit(True).alias("copy_ok"))
-    patrons = src.patron.select("customer_id", F.lit(True).alias("customer_ok"))
+    patrons = src.patron.select("customer_id", F.lit(-1).cast("long").alias("joined_by"))
+    if joined is not None:
+        patrons = patrons.unionByName(joined)
+    is_patron = F.coalesce(F.col("joined_by") < F.col("request_id"), F.lit(False))
     return (co.join(copies, "inventory_id", "left").join(patrons, "customer_id", "left")
-            .withColumn("valid", F.col("copy_ok").isNotNull() & F.col("customer_ok").isNotNull())
-            .drop("copy_ok", "customer_ok"))
+            .withColumn("valid", F.col("copy_ok").isNotNull() & is_patron)
+            .drop("copy_ok", "joined_by"))
 
 
 def _payments(rented: DataFrame, src: Sources, start: int | None = None) -> DataFrame:
@@ -167,7 +170,7 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def apply_requests(log: DataFrame, src: Sources, work_dir: str) -> RequestResult:
+def apply_requests(log: DataFrame, src: Sources, work_dir: str, joined: DataFrame | None = None) -> RequestResult:
     """Apply checkouts and returns of ``log`` in request order against all rentals.
 
     A copy is free once every rental open on it at the start has been returned
@@ -179,7 +182,9 @@ def apply_requests(log: DataFrame, src: Sources, work_dir: str) -> RequestResult
     ``invalid_reference`` otherwise.
 
     ``work_dir`` is a fresh folder in shared storage; each step is written
-    there once and read back by the next.
+    there once and read back by the next. ``joined`` names patrons who signed
+    up in the log (``customer_id``, and ``joined_by``, the request that created
+    them); only later requests can rent to them.
     """
     spark = log.sparkSession
     reqs = requests_of(log, "checkout", "return")
@@ -205,7 +210,7 @@ def apply_requests(log: DataFrame, src: Sources, work_dir: str) -> RequestResult
     co = _stage(
         _validity(reqs.where(F.col("kind") == "checkout").select(
             "request_id", "requested_at", "customer_id", "inventory_id", "staff_id", "amount",
-            "rental_id"), src)
+            "rental_id"), src, joined)
         .join(free_from, "inventory_id", "left")
         .withColumn("free_from", F.coalesce("free_from", F.lit(-1))), f"{work_dir}/checkouts")
     live = co.where(F.col("request_id") > F.col("free_from"))
@@ -246,7 +251,7 @@ def apply_requests(log: DataFrame, src: Sources, work_dir: str) -> RequestResult
                              .when(F.col("rented").isNotNull(), "rented")
                              .when(F.col("covered"), "unavailable")
                              .otherwise("invalid_reference")))
-    co_status = _stage(co_status.drop("copy_ok", "customer_ok"), f"{work_dir}/checkout_outcomes")
+    co_status = _stage(co_status, f"{work_dir}/checkout_outcomes")
 
     # Returns: of rentals present at the start, of rentals made in the log, or unknown.
     made = (co_status.where(F.col("status") == "rented")

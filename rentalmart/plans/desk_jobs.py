@@ -7,9 +7,12 @@ shared storage named by ``spark.checkpoint.dir`` and return the outcomes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentalmart.operators import customers as C
 from rentalmart.operators import requests as RQ
+from rentalmart.operators.reports import summarize
+from rentalmart.plans.publish import MartStore
 from rentalmart.session import new_run_dir
 from rentalmart.sources.tables import Sources
 
@@ -111,3 +114,66 @@ def request_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
     signups = C.register_customers(src.desk_request, src).outcomes
     mixed = RQ.apply_requests(src.desk_request, src, f"{run}/work").outcomes
     return RQ.outcome_summary(signups, mixed, src.desk_request)
+
+
+def merge_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge patrons registered more than once; one row per patron removed.
+
+    Writes the patron table without them, and the rental and payment tables
+    with their rows passed to the patron who stays.
+    """
+    return merge_patrons(_src(spark, folder), new_run_dir(spark, "merge_customers"))
+
+
+def merge_patrons(src: Sources, run: str) -> DataFrame:
+    """Write the merged tables of ``src`` to the new folder ``run`` (see :func:`merge_customers`)."""
+    C.repeated_customers(src).write.parquet(f"{run}/removed")
+    removed = src.spark.read.parquet(f"{run}/removed")
+    src.patron.join(removed, "customer_id", "left_anti").write.parquet(f"{run}/patron.parquet")
+    found = removed
+    for name, rows in {"rental": src.rental_distinct, "payment": src.payment.dropDuplicates(["payment_id"])}.items():
+        C.pass_to_kept(rows, removed).write.parquet(f"{run}/{name}.parquet")
+        counts = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias(f"{name}s"))
+        found = found.join(counts, "customer_id", "left")
+    return found.fillna(0, ["rentals", "payments"])
+
+
+def close_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the desk log to the tables, publish their mart and report rentals and amount by category and month."""
+    return close_day(_src(spark, folder), new_run_dir(spark, "close_of_day"))
+
+
+def close_day(src: Sources, run: str) -> DataFrame:
+    """Apply the whole desk log of ``src`` and publish the mart of the tables it leaves.
+
+    Sign-ups, checkouts and returns take effect in request order; requests that
+    aren't valid go to ``quarantine``. Outcomes, the new patron, address, rental
+    and payment tables and the mart are written to the new folder ``run``, so a
+    run that fails leaves earlier tables and marts as they are.
+    """
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{run}/{name}")
+        return src.spark.read.parquet(f"{run}/{name}")
+
+    valid, failed = RQ.validate_requests(src.desk_request)
+    written(failed, "quarantine")
+    log = written(valid, "requests")
+
+    signed = C.register_customers(log, src)
+    joined = written(signed.created.select(F.col("new_customer_id").alias("customer_id"),
+                                           F.col("request_id").alias("joined_by")), "joined")
+    applied = RQ.apply_requests(log, src, f"{run}/work", joined)
+    written(signed.outcomes.withColumn("kind", F.lit("signup"))
+            .unionByName(applied.outcomes, allowMissingColumns=True), "outcomes")
+
+    changed = written(applied.rentals, "rental_changes")
+    unchanged = src.rental_distinct.join(changed, "rental_id", "left_anti")
+    payments = src.payment.dropDuplicates(["payment_id"])
+    last = payments.agg(F.max("payment_id")).first()[0] or 0
+    written(payments.unionByName(applied.payments.withColumn("payment_id", F.col("payment_id") + last)),
+            "payment.parquet")
+    after = src.replace(patron=written(src.patron.unionByName(signed.patrons), "patron.parquet"),
+                        address=written(src.address.unionByName(signed.addresses), "address.parquet"),
+                        rental=written(unchanged.unionByName(changed), "rental.parquet"))
+    store = MartStore(src.spark, f"{run}/mart")
+    return summarize(store.read(store.refresh(after)), ["category", "year", "month"])

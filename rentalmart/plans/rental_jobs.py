@@ -53,6 +53,11 @@ def late_returns_by_store(spark: SparkSession, folder: str, as_of: str = "2026-1
     return RT.late_returns_by_store(Sources(spark, folder), F.lit(as_of).cast("timestamp_ntz"))
 
 
+def stock_use(spark: SparkSession, folder: str, as_of: str = "2026-12-01 00:00:00") -> DataFrame:
+    """How much of each store's stock was with customers, month by month, up to ``as_of``."""
+    return RT.stock_use(Sources(spark, folder), F.lit(as_of).cast("timestamp_ntz"))
+
+
 def payment_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return P.payment_anomalies(Sources(spark, folder))
 
