@@ -1,7 +1,8 @@
 """Recognise licences by their sentences.
 
-A text is cut into sentences; those equal to a known licence sentence, apart
-from case, punctuation, comment marks and line breaks, become identifiers. The
+Known licence sentences in a text, apart from case, punctuation, comment marks
+and line breaks, become identifiers. They may start and end at a line or a
+sentence, since a notice often follows a line without a full stop. The
 identifiers, in text order, are then matched against rules, the more specific
 licence first. A rule uses up its sentences, so a text may carry several
 licences, but no sentence counts for two.
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from rentalmart.llm.batches import map_slices
 
-# Identifier: the sentence as licence texts and notices have it.
+# Identifier: the sentence as licence texts and notices have it, with {name} for any name of up to twelve words.
 SENTENCES = {
     "mit-notice": ["Released under the MIT License.", "Licensed under the MIT License.",
                    "This project is licensed under the MIT License."],
@@ -31,6 +32,7 @@ SENTENCES = {
                   "in all copies."],
     "apache-2-notice": ["Licensed under the Apache License, Version 2.0.",
                         "Licensed under the Apache License, Version 2.0 (the \"License\");",
+                        "The ASF licenses this file to You under the Apache License, Version 2.0 (the \"License\");",
                         "Released under the Apache License, Version 2.0."],
     "apache-2-use": ["You may not use this file except in compliance with the License."],
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
@@ -40,37 +42,59 @@ SENTENCES = {
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
                    "and the following disclaimer in the documentation and/or other materials provided with the "
                    "distribution."],
-    "bsd-names": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
-                  "or promote products derived from this software without specific prior written permission."],
+    "bsd-names": ["Neither the name of {name} nor the names of its contributors may be used to endorse or promote "
+                  "products derived from this software without specific prior written permission."],
     "gpl-3-notice": ["This work is licensed under the GNU General Public License, version 3.",
                      "Licensed under the GNU General Public License, version 3."],
-    "gpl-redistribute": ["This program is free software: you can redistribute it and/or modify it under the terms of "
-                         "the GNU General Public License as published by the Free Software Foundation, either version "
-                         "3 of the License, or (at your option) any later version."],
     "gpl-warranty": ["See the GNU General Public License for more details."],
+    "mpl-2-notice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                     "Licensed under the Mozilla Public License, Version 2.0."],
     "cc-by-nc-notice": ["Licensed under CC BY-NC 4.0.",
                         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
                         "License."],
     "cc-by-notice": ["Licensed under CC BY 4.0.",
                      "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "cc-by-sa-notice": ["Licensed under CC BY-SA 4.0."],
+    "cc-by-sa-notice": ["Licensed under CC BY-SA 4.0.",
+                        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
+                        "License."],
     "cc0-notice": ["Licensed under CC0 1.0.", "To the extent possible under law, the author has waived all copyright "
                    "and related or neighboring rights to this work."],
     "all-rights": ["All rights reserved."],
 }
 
+# Licences of the GNU project by identifier, name and version; their notices differ in nothing else.
+GNU = [("GPL", "General", "2", "2.0"), ("GPL", "General", "3", "3.0"), ("LGPL", "Library General", "2", "2.0"),
+       ("LGPL", "Lesser General", "2.1", "2.1"), ("LGPL", "Lesser General", "3", "3.0"),
+       ("AGPL", "Affero General", "3", "3.0")]
+for _short, _kind, _version, _full in GNU:
+    _terms = ("{name} is free software: you can redistribute it and/or modify it under the terms of the GNU "
+              f"{_kind} Public License")
+    _published = "as published by the Free Software Foundation"
+    SENTENCES[f"{_short}-{_full}-or-later"] = [
+        f"{_terms} {_published}, either version {_version} of the License, or (at your option) any later version."]
+    SENTENCES[f"{_short}-{_full}-only"] = [
+        f"{_terms} {_published}, version {_version} of the License.", f"{_terms} {_published}; version {_version}.",
+        f"{_terms} version {_version} {_published}.", f"{_terms}, version {_version}, {_published}."]
+    if (_short, _version) != ("GPL", "3"):  # has its own identifier above
+        SENTENCES[f"{_short}-{_full}-only"] += [
+            f"{start} under the GNU {_kind} Public License, version {_version}."
+            for start in ("This work is licensed", "Licensed")]
+
 # Licence: the identifiers it needs next to one another, in this order. Earlier rules go first.
 RULES = [
+    ("BSD-3-Clause", ["all-rights", "bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("BSD-2-Clause", ["all-rights", "bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MIT", ["mit-grant", "mit-condition"]),
-    ("GPL-3.0-or-later", ["gpl-redistribute", "gpl-warranty"]),
-    ("GPL-3.0-or-later", ["gpl-redistribute"]),
+    *[(f"{short}-{full}-{later}", [f"{short}-{full}-{later}"])
+      for short, _, _, full in GNU for later in ("or-later", "only")],
     ("Apache-2.0", ["apache-2-notice", "apache-2-use"]),
     ("Apache-2.0", ["apache-2-notice"]),
     ("MIT", ["mit-notice"]),
     ("ISC", ["isc-grant"]),
     ("GPL-3.0-only", ["gpl-3-notice"]),
+    ("MPL-2.0", ["mpl-2-notice"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
     ("CC-BY-4.0", ["cc-by-notice"]),
@@ -82,6 +106,8 @@ UNKNOWN = "unknown"
 _HINT = re.compile(r"licen[sc]|copyright|permi(?:ssion|tted)|redistribut|endorse|rights reserved", re.I)
 _SENTENCE_END = re.compile(r"(?<=[.:;!?])\s+|\n\s*\n")
 _NOT_WORD = re.compile(r"[^\w]+")
+# Comment marks and list numbers at the start of a line.
+_LINE_MARKS = re.compile(r"^[^\w\n(]*(?:(?:dnl|rem)\b[^\w\n]*)?(?:\(?[0-9a-z][.)][\x20\t]+)?", re.I | re.M)
 
 
 def normalise(sentence: str) -> str:
@@ -89,25 +115,45 @@ def normalise(sentence: str) -> str:
     return _NOT_WORD.sub(" ", sentence).strip().lower()
 
 
-_KNOWN = {normalise(text): name for name, texts in SENTENCES.items() for text in texts}
+def _pattern(sentence: str) -> str:
+    """Pattern of a sentence among normalised lines; a name that it starts with is within one line."""
+    parts = [normalise(part).replace(" ", r"[ \n]") for part in sentence.split("{name}")]
+    if len(parts) == 1:
+        return parts[0]
+    before, after = parts
+    name = r"\w+(?:[ \n]\w+){0,11}?" if before else r"\w+(?: \w+){0,11}?"
+    return (before and before + r"[ \n]") + name + r"[ \n]" + after
+
+
+# Longer sentences first, as some start with a shorter one; those that start with a name last.
+_ORDERED = sorted(((text, name) for name, texts in SENTENCES.items() for text in texts),
+                  key=lambda x: (x[0].startswith("{name}"), -len(x[0])))
+_KNOWN = re.compile(r"(?<=\n)(?:" + "|".join(f"({_pattern(text)})" for text, _ in _ORDERED) + r")(?=\n)")
 
 
 def sentence_ids(text: str) -> list[str]:
     """Identifiers of the licence sentences of a text, in order.
 
-    A sentence that speaks of licences without being known gives ``unknown``.
-    Where a sentence isn't known, its lines are tried on their own, since a
-    notice may follow a line without a full stop.
+    A sentence that speaks of licences without having a known one in it gives ``unknown``.
     """
     if not _HINT.search(text):
         return []
-    found = []
-    for sentence in _SENTENCE_END.split(text):
+    lines, at, hints = [""], 1, []
+    for sentence in _SENTENCE_END.split(_LINE_MARKS.sub("", text)):
+        start = at
+        for line in filter(None, map(normalise, sentence.split("\n"))):
+            lines.append(line)
+            at += len(line) + 1
         if _HINT.search(sentence):
-            name = _KNOWN.get(normalise(sentence))
-            by_line = [] if name else [_KNOWN[x] for x in map(normalise, sentence.split("\n")) if x in _KNOWN]
-            found += [name] if name else by_line or [UNKNOWN]
-    return found
+            hints.append((start, at))
+    known = [(*m.span(), _ORDERED[m.lastindex - 1][1]) for m in _KNOWN.finditer("\n".join([*lines, ""]))]
+    found, i = [(start, name) for start, _, name in known], 0
+    for start, end in hints:
+        while i < len(known) and known[i][1] <= start:
+            i += 1
+        if i == len(known) or known[i][0] >= end:
+            found.append((start, UNKNOWN))
+    return [name for _, name in sorted(found)]
 
 
 def match_rules(ids: list[str]) -> list[str]:
