@@ -37,6 +37,10 @@ def _checked(match: re.Match) -> bool:
     return checksum(body[:-CHECKSUM_CHARS]) == body[-CHECKSUM_CHARS:]
 
 
+# Line breaks and what surrounds them in source code, also escaped; and lines such as DEK-Info before an encrypted key.
+_BREAK = r"""(?:\s|\\+[nrt]|["'+,])+"""
+_HEADERS = rf"(?:{_BREAK}[A-Z][A-Za-z0-9-]*:[^\n\\]*(?=[\n\\]))*"
+
 # Kind: keywords in lower case, pattern from the keyword on, and what else must hold.
 KINDS = {
     "assign": (("password", "passwd", "secret", "token", "api_key", "apikey"),
@@ -49,7 +53,8 @@ KINDS = {
                _checked),
     "npm": (("npm_",), re.compile(r"npm_([A-Za-z0-9]{36})(?![A-Za-z0-9])"), _checked),
     "private_key": (("-----begin ",),
-                    re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----[A-Za-z0-9+/=\s]+-----END \1-----"), lambda m: True),
+                    re.compile(rf"""-----BEGIN ([A-Z ]*PRIVATE KEY)-----{_HEADERS}[A-Za-z0-9+/=\s\\"',]+-----END \1-----"""),
+                    lambda m: True),
 }
 BASE_KINDS = ("assign", "access", "hex")
 _ASCII_LOWER = {ord(c): c.lower() for c in string.ascii_uppercase}
