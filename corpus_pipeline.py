@@ -7,19 +7,19 @@ columns of documents; the last returns the place of every piece in a sequence.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rentalmart.llm import languages, packing, queries, repeats, secrets, set_join
 from rentalmart.session import new_run_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-LEAST_SHARE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters, or without one language that makes up half of them."""
-    found = languages.predict_languages(docs).filter(
-        (F.col("lang_pred") != languages.UNDETERMINED) & (F.col("score") >= LEAST_SHARE))
+    """Drop documents that no language of the labelled ones explains; without labelled ones, keep all."""
+    learned = languages.learn_languages(docs.filter(~languages.held_out()))
+    if not learned[0]:
+        return docs.select(COLUMNS)
+    found = languages.identify_languages(docs, learned).filter("explained")
     return docs.select(COLUMNS).join(found.select("doc_id"), "doc_id", "left_semi")
 
 

@@ -2,9 +2,8 @@
 
 Each language has a model of character triples, learned from labelled texts. A
 text is taken as words drawn from a mixture of languages; expectation
-maximisation estimates the proportions. Of the sets made of the strongest
-languages, the one with the best likelihood after a penalty for each further
-language counts.
+maximisation estimates the proportions. Starting with the strongest, languages
+are added as long as the likelihood rises after a penalty for each further one.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ GRAM_BITS = 16
 DOCS_PER_LANGUAGE = 3_000
 SMOOTHING = 0.5
 ROUNDS = 8
-LARGEST_SET = 4
 UNDETERMINED = "und"
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)  # odd multipliers that spread the triples
 
@@ -97,50 +95,62 @@ def _proportions(likely: np.ndarray, first: np.ndarray, words: np.ndarray, of: n
     return share, np.add.reduceat(np.log(total), first)
 
 
-def mixtures(texts: list[str | None], table: np.ndarray) -> np.ndarray:
-    """Proportion of each language in each text; all 0 where a text has no letter."""
-    result = np.zeros((len(texts), table.shape[1]))
+def mixtures(texts: list[str | None], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Proportion of each language in each text, all 0 where a text has no letter; and which texts are explained.
+
+    A text is explained if its triples are likelier, each word in the language that suits it best, than triples
+    drawn at random.
+    """
+    result, explained = np.zeros((len(texts), table.shape[1])), np.zeros(len(texts), bool)
     grams, starts, text_of = _grams(texts)
     if not len(starts) or not table.shape[1]:
-        return result
+        return result, explained
     by_word = np.add.reduceat(table[grams], starts, dtype=np.float64)
     likely = np.maximum(np.exp(by_word - by_word.max(axis=1, keepdims=True)), 1e-30)
     own, first, words = np.unique(text_of, return_index=True, return_counts=True)
     of = np.repeat(np.arange(len(own)), words)
+    letters = np.add.reduceat(np.diff(starts, append=len(grams)), first)
+    explained[own] = np.add.reduceat(by_word.max(axis=1), first) > -letters * np.log(1 << GRAM_BITS)
     n = table.shape[1]
     share, _ = _proportions(likely, first, words, of, np.full((len(own), n), 1 / n))
     rank = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1)
-    best, best_score = share, np.full(len(own), -np.inf)
-    for size in range(1, min(n, LARGEST_SET) + 1):
+    best_score = np.full(len(own), -np.inf)
+    for size in range(1, n + 1):
         fitted, likelihood = _proportions(likely, first, words, of, (rank < size) / size)
         score = likelihood - (size - 1) * np.log(words + 1)
         better = score > best_score
-        best, best_score = np.where(better[:, None], fitted, best), np.where(better, score, best_score)
-    result[own] = best
-    return result
+        if not better.any():
+            break
+        result[own[better]] = fitted[better]
+        likely, own, rank, words, best_score = likely[better[of]], own[better], rank[better], words[better], score[better]
+        first, of = np.cumsum(words) - words, np.repeat(np.arange(len(own)), words)
+    return result, explained
 
 
 def identify_languages(docs: DataFrame, languages: tuple[list[str], np.ndarray]) -> DataFrame:
-    """Languages of every text: ``doc_id``, ``lang_pred``, ``score`` and ``languages``.
+    """Languages of every text: ``doc_id``, ``lang_pred``, ``score``, ``languages`` and ``explained``.
 
     ``languages`` maps each language found to its proportion; ``lang_pred`` is
     the strongest, at equal shares the first by name, and ``score`` its
-    proportion. A text that is null or has no letter is ``und`` with score 0, as
+    proportion. ``explained`` is false for texts that none of the languages
+    fits better than chance. A text that is null or has no letter is ``und`` with score 0, as
     are all texts if no language was learned.
     """
     names, table = languages
 
     def make():
         def work(rows):
-            shares = mixtures(rows["text"], table)
+            shares, explained = mixtures(rows["text"], table)
             found = [[(names[i], float(row[i])) for i in np.flatnonzero(row > 0.001)] for row in shares]
             strongest = [max(x, key=lambda y: y[1], default=(UNDETERMINED, 0.0)) for x in found]
             return {"doc_id": rows["doc_id"], "lang_pred": [x[0] for x in strongest],
-                    "score": [min(1.0, x[1]) for x in strongest], "languages": found}
+                    "score": [min(1.0, x[1]) for x in strongest], "languages": found,
+                    "explained": explained.tolist()}
         return work
 
     return map_slices(docs.select("doc_id", "text"),
-                      "doc_id long, lang_pred string, score double, languages map<string, double>", make)
+                      "doc_id long, lang_pred string, score double, languages map<string, double>, explained boolean",
+                      make)
 
 
 def held_out(doc_id: str = "doc_id"):
