@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentalmart.llm import (divergence, languages, licences, packing, pieces, repeats, secrets, set_join,
+from rentalmart.llm import (divergence, languages, licences, nearest, packing, pieces, repeats, secrets, set_join,
                             token_counts)
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -70,3 +70,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of each document in training sequences of 2048 tokens."""
     return packing.pack_documents(documents(spark, folder), tokenizer_file(BYTE_RANKS))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten closest rows of ``embeddings`` for each whose id is a multiple of 100."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return nearest.nearest(rows.filter("vec_id % 100 = 0"), rows)
