@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 ROWS_PER_BLOCK = 4096
 QUERIES_PER_BLOCK = 256
+MOST_TASKS = 20_000
 
 
 def whole_numbers(rows: DataFrame, factor: int) -> DataFrame:
@@ -53,7 +54,8 @@ def visit_all(queries: DataFrame, rows: DataFrame, schema: str,
     """
     asked, held = (max(1, -(-table.count() // size)) for table, size in ((queries, QUERIES_PER_BLOCK), (rows, ROWS_PER_BLOCK)))
     to = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(held - 1).cast("long"))).alias("block")
-    pairs = _in_blocks(queries, asked).select(to, F.col("rows").alias("queries")).join(_in_blocks(rows, held), "block")
+    sent = _in_blocks(queries, asked).select(to, F.col("rows").alias("queries")).repartition(min(held, MOST_TASKS), "block")
+    pairs = sent.join(_in_blocks(rows, held), "block")
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
