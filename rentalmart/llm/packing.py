@@ -27,6 +27,7 @@ from rentalmart.llm.batches import map_slices
 from rentalmart.session import new_run_dir
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"  # a token of its own, numbered after those with a rank
 SEPARATOR = 0
 ROWS_PER_GROUP = 20_000
 CACHED_WORDS = 800_000
@@ -47,6 +48,7 @@ class ByteEncoder:
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.end_of_text = struct.pack("<I", max(ranks.values()) + 1)
         self.known: dict[str, bytes] = {}
 
     def _word(self, word: str) -> bytes:
@@ -59,6 +61,8 @@ class ByteEncoder:
         return packed
 
     def encode(self, text: str) -> bytes:
+        if END_OF_TEXT in text:
+            return self.end_of_text.join(map(self.encode, text.split(END_OF_TEXT)))
         if _OTHER_SPACE.search(text):
             return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
         known = self.known.get
