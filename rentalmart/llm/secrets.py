@@ -40,6 +40,8 @@ def _checked(match: re.Match) -> bool:
 # Line breaks and what surrounds them in source code, also escaped; and lines such as DEK-Info before an encrypted key.
 _BREAK = r"""(?:\s|\\+[nrt]|["'+,])+"""
 _HEADERS = rf"(?:{_BREAK}[A-Z][A-Za-z0-9-]*:[^\n\\]*(?=[\n\\]))*"
+# The lines of a key whose end is missing; the last one may be short if the text ends there.
+_CUT_OFF = rf"(?:{_BREAK}[A-Za-z0-9+/=]{{16,}})+(?:{_BREAK}[A-Za-z0-9+/=]+(?=\s*\Z))?"
 
 # Kind: keywords in lower case, pattern from the keyword on, and what else must hold.
 KINDS = {
@@ -53,10 +55,13 @@ KINDS = {
                _checked),
     "npm": (("npm_",), re.compile(r"npm_([A-Za-z0-9]{36})(?![A-Za-z0-9])"), _checked),
     "private_key": (("-----begin ",),
-                    re.compile(rf"""-----BEGIN ([A-Z ]*PRIVATE KEY)-----{_HEADERS}[A-Za-z0-9+/=\s\\"',]+-----END \1-----"""),
+                    re.compile(rf"""-----BEGIN ([A-Z ]*PRIVATE KEY(?: BLOCK)?)-----{_HEADERS}"""
+                               rf"""(?:[A-Za-z0-9+/=\s\\"',]+-----END \1-----|{_CUT_OFF})"""),
                     lambda m: True),
 }
 BASE_KINDS = ("assign", "access", "hex")
+# Such as "secret: patience": a value of plain words, not in quotes, is ordinary text.
+_PLAIN_WORDS = re.compile(r"\w+\x20*[:=]\x20*[A-Z]?[a-z]+(?:[.-]+[A-Z]?[a-z]*)*")
 _ASCII_LOWER = {ord(c): c.lower() for c in string.ascii_uppercase}
 
 
@@ -111,11 +116,14 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """Replace credentials in ``text`` by a mark and correct ``n_chars``; overlapping ones get one mark.
 
+    Plain words that follow a keyword, as in "The secret: patience.", stay.
     Reads and returns doc_id, text, lang, source and n_chars. Other texts, null ones too, stay as they are.
     """
     def redact(text: str | None) -> str | None:
         parts, at = [], 0
-        for start, end, _ in find_spans(text or ""):
+        for start, end, kind in find_spans(text or ""):
+            if kind == "assign" and _PLAIN_WORDS.fullmatch(text, start, end):
+                continue
             if start >= at:
                 parts += [text[at:start], mark]
             at = max(at, end)
