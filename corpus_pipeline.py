@@ -2,6 +2,7 @@
 
 Each stage takes (spark, documents, folder) and returns what it keeps, with the
 columns of documents; the last returns the place of every piece in a sequence.
+Rows without ``doc_id`` are dropped first, and one row of each ``doc_id`` is kept.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that no language of the labelled ones explains; without labelled ones, keep all."""
+    named = docs.select(COLUMNS).filter("doc_id is not null")
     learned = languages.learn_languages(docs.filter(~languages.held_out()))
-    if not learned[0]:
-        return docs.select(COLUMNS)
-    found = languages.identify_languages(docs, learned).filter("explained")
-    return docs.select(COLUMNS).join(found.select("doc_id"), "doc_id", "left_semi")
+    if learned[0]:
+        found = languages.identify_languages(docs, learned).filter("explained")
+        named = named.join(found.select("doc_id"), "doc_id", "left_semi")
+    return named.dropDuplicates(["doc_id"])
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
