@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentalmart.session import new_run_dir
+from rentalmart.session import new_run_dir, remove_own_folder
 
 
 def _turned(edges: DataFrame) -> DataFrame:
@@ -26,21 +26,24 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return others.union(least.select("u", F.col("m").alias("v"))).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, folder: str | None = None) -> DataFrame:
     """Smallest node of its component for every node that isn't that itself: columns ``u`` and ``v``.
 
     ``edges`` has two columns of longs. Alternates between stars around larger
     and smaller neighbours until nothing changes, which takes few rounds also
-    for long chains. Each round is written under ``spark.checkpoint.dir``.
+    for long chains. Each round is written under ``folder``, a new one (default:
+    one under ``spark.checkpoint.dir``), where the last round stays.
     """
     spark = edges.sparkSession
-    folder = new_run_dir(spark, "components")
+    folder = folder or new_run_dir(spark, "components")
     one, other = edges.columns
     now = edges.select(F.greatest(one, other).alias("u"), F.least(one, other).alias("v")).filter("u > v").distinct()
     before, turn = None, 0
     while True:
         _small_star(_large_star(now)).write.parquet(f"{folder}/{turn}")
         now = spark.read.parquet(f"{folder}/{turn}")
+        if turn:
+            remove_own_folder(spark, f"{folder}/{turn - 1}")
         state = now.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38)"))).first()
         if state == before:
             return now

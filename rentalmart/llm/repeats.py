@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rentalmart.llm.batches import map_slices
 from rentalmart.llm.shingles import window_hashes, word_hashes
-from rentalmart.session import new_run_dir
+from rentalmart.llm.work import WorkFolder
 
 PASSAGE_WORDS = 50
 GROUP_WORDS = 4
@@ -144,22 +144,23 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     no row, and repeats inside one document don't count. Of rows that repeat a
     ``doc_id``, one is read.
 
-    Intermediate tables are written under ``spark.checkpoint.dir``.
+    The result is written under ``spark.checkpoint.dir``, as are intermediate
+    tables, which are deleted.
     """
-    spark = docs.sparkSession
-    folder = new_run_dir(spark, "repeats")
+    with WorkFolder(docs.sparkSession, "repeats") as work:
+        return work.keep(_found(docs, work))
 
-    def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
 
-    suffixes = written(_suffixes(docs), "suffixes")
-    matches = written(_matches(suffixes, written(_first_places(suffixes), "first-suffixes"), START_WORDS), "matches")
+def _found(docs: DataFrame, work: WorkFolder) -> DataFrame:
+    suffixes = work.write(_suffixes(docs), "suffixes")
+    firsts = work.write(_first_places(suffixes), "first-suffixes")
+    matches = work.write(_matches(suffixes, firsts, START_WORDS), "matches")
+    work.drop("suffixes", "first-suffixes")
     own = matches.select("doc_id", "begin", "end", F.lit(True).alias("own"))
     first = matches.select(F.col("first_doc_id").alias("doc_id"), (F.col("begin") + F.col("shift")).alias("begin"),
                            (F.col("end") + F.col("shift")).alias("end"), F.lit(False).alias("own"))
-    around = written(_surroundings(docs, own.union(first).distinct()).dropDuplicates(["doc_id", "begin", "end", "own"]),
-                     "surroundings")
+    around = work.write(_surroundings(docs, own.union(first).distinct()).dropDuplicates(["doc_id", "begin", "end", "own"]),
+                        "surroundings")
     around_first = around.filter("not own").select(
         F.col("doc_id").alias("first_doc_id"), F.col("begin").alias("first_begin"), F.col("end").alias("first_end"),
         F.col("before").alias("first_before"), F.col("after").alias("first_after"))
@@ -181,11 +182,12 @@ def find_repeats(docs: DataFrame) -> DataFrame:
             return out
         return work
 
-    extended = written(map_slices(both, "doc_id long, first_doc_id long, shift int, begin int, end int, "
-                                        "start array<long>, at array<int>", make), "extended")
+    extended = work.write(map_slices(both, "doc_id long, first_doc_id long, shift int, begin int, end int, "
+                                           "start array<long>, at array<int>", make), "extended")
+    work.drop("matches", "surroundings")
     beyond = extended.select("doc_id", F.explode(F.arrays_zip("start", "at")).alias("_one")).select(
         "doc_id", "_one.start", "_one.at")
-    others = _matches(beyond, written(_first_places(beyond), "first-beyond"), PASSAGE_WORDS)
+    others = _matches(beyond, work.write(_first_places(beyond), "first-beyond"), PASSAGE_WORDS)
     return (extended.drop("start", "at").unionByName(others)
             .filter((F.col("doc_id") > F.col("first_doc_id")) & (F.col("end") - F.col("begin") >= PASSAGE_WORDS))
             .select("doc_id", F.col("begin").cast("long").alias("begin_word"), F.col("end").cast("long").alias("end_word"),

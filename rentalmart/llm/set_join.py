@@ -29,13 +29,14 @@ from rentalmart.llm.batches import map_slices
 from rentalmart.llm.components import connected_components
 from rentalmart.llm.joins import broadcast_if_small
 from rentalmart.llm.shingles import shingle_set
-from rentalmart.session import new_run_dir
+from rentalmart.llm.work import WorkFolder
 
 SHINGLE_WORDS = 5
 PERCENT = 75
 SHINGLES_AT_ONCE = 4_000_000
 MOST_COMMON = 500_000
-PARTS = 64
+LEAST_PARTS = 64  # of a common list
+SETS_PER_PART = 2_000
 CENTRES = (8, 40, 40)  # that a set is compared with, by turn
 
 
@@ -54,8 +55,8 @@ def _shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return map_slices(docs.select("doc_id", "text"), "doc_id long, n_shingles long, set_id long", make)
 
 
-def _common_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """The shingles that most texts share, at most ``MOST_COMMON``, ascending.
+def _common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that most texts share, at most ``MOST_COMMON``, ascending, and in how many parts to cut their lists.
 
     Every task counts all its texts' shingles and reports those seen more than
     once. The list only orders the index: without an entry, results stay the same.
@@ -81,55 +82,62 @@ def _common_shingles(docs: DataFrame, size: int) -> np.ndarray:
             yield repeated()
 
     counted = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    common = counted.filter("n > 8").orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).select("shingle").toPandas()
-    return np.sort(common["shingle"].to_numpy(np.int64).view(np.uint64))
+    common = counted.filter("n > 8").orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).toPandas()
+    shingles = common["shingle"].to_numpy(np.int64).view(np.uint64)
+    parts = np.minimum(np.maximum(common["n"].to_numpy(np.int64) // SETS_PER_PART, LEAST_PARTS), 2 ** 31 - 1)
+    order = np.argsort(shingles)
+    return shingles[order], parts[order].astype(np.int32)
 
 
-def _index(docs: DataFrame, common: np.ndarray, size: int, percent: int) -> DataFrame:
-    """The shingles under which each set is listed: ``shingle``, ``common``, ``set_id``, ``n`` and ``position``."""
+def _index(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], size: int, percent: int) -> DataFrame:
+    """The shingles under which each set is listed: ``shingle``, ``parts``, ``set_id``, ``n`` and ``position``.
+
+    ``parts`` is 0 for shingles that aren't common.
+    """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(common)
 
     def make():
-        last, seen = shared.value, set()
+        (last, parts_of), seen = shared.value, set()
 
         def work(rows):
-            parts = [(np.array([], np.uint64), np.array([], bool), 0, 0)]
+            parts = [(np.array([], np.uint64), np.array([], np.int32), 0, 0)]
             for text in rows["text"]:
                 shingles = shingle_set(text, size)
                 own, n = _set_id(shingles), len(shingles)
                 if own in seen or not n:
                     continue
                 seen.add(own)
-                at = np.searchsorted(last, shingles)
-                is_common = last[np.minimum(at, len(last) - 1)] == shingles if len(last) else np.zeros(n, bool)
+                at = np.minimum(np.searchsorted(last, shingles), len(last) - 1)
+                is_common = last[at] == shingles if len(last) else np.zeros(n, bool)
+                cut = np.where(is_common, parts_of[at], 0) if len(last) else np.zeros(n, np.int32)
                 order = np.concatenate((np.flatnonzero(~is_common), np.flatnonzero(is_common)))
                 order = order[:n - -(-percent * n // 100) + 1]
-                parts.append((shingles[order], is_common[order], own, n))
+                parts.append((shingles[order], cut[order], own, n))
             lengths = [len(x[0]) for x in parts]
             return {"shingle": np.concatenate([x[0] for x in parts]).view(np.int64),
-                    "common": np.concatenate([x[1] for x in parts]),
+                    "parts": np.concatenate([x[1] for x in parts]),
                     "set_id": np.repeat(np.array([x[2] for x in parts], np.int64), lengths),
                     "n": np.repeat(np.array([x[3] for x in parts], np.int32), lengths),
                     "position": np.concatenate([np.arange(x, dtype=np.int32) for x in lengths])}
         return work
 
-    return map_slices(docs.select("text"), "shingle long, common boolean, set_id long, n int, position int", make)
+    return map_slices(docs.select("text"), "shingle long, parts int, set_id long, n int, position int", make)
 
 
 def _part(turn: int) -> Window:
-    """A list, or for common shingles, whose lists may hold a large share of all sets, one of ``PARTS`` parts of it.
+    """A list, or for common shingles, whose lists may hold a large share of all sets, one of its ``parts``.
 
     Sets are dealt out in another way for each shingle and turn, so that each meets many others.
     """
-    cut = F.pmod(F.xxhash64("set_id", "shingle", F.lit(turn)), F.lit(PARTS))
-    return Window.partitionBy("shingle", F.when(F.col("common"), cut).otherwise(0))
+    cut = F.pmod(F.xxhash64("set_id", "shingle", F.lit(turn)), "parts")
+    return Window.partitionBy("shingle", F.when(F.col("parts") > 0, cut).otherwise(0))
 
 
 def _lists(index: DataFrame) -> DataFrame:
     """Entries of lists with several sets, each set its own ``group``."""
     ends = {"_first": F.min("set_id").over(_part(0)), "_last": F.max("set_id").over(_part(0))}
-    return (index.withColumns(ends).filter("common or _first < _last").drop("_first", "_last")
+    return (index.withColumns(ends).filter("parts > 0 or _first < _last").drop("_first", "_last")
             .withColumn("group", F.col("set_id")))
 
 
@@ -153,7 +161,7 @@ def _stars(lists: DataFrame, turn: int, percent: int) -> DataFrame:
     In long lists a centre of like size will do, whichever shingle two sets share first.
     """
     centre = F.col("centre")
-    alike = F.col("common") & (100 * F.least(centre["n"], "n") >= percent * F.greatest(centre["n"], "n"))
+    alike = (F.col("parts") > 0) & (100 * F.least(centre["n"], "n") >= percent * F.greatest(centre["n"], "n"))
     met = (lists.withColumn("centre", F.min(F.struct("set_id", "n", "position", "group")).over(_part(turn)))
            .filter((centre["group"] != F.col("group")) & (alike | _may_be_similar(
                centre["n"], centre["position"], F.col("n"), F.col("position"), percent))))
@@ -211,44 +219,48 @@ def group_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PER
     has none and stays alone. ``component_id`` is the smallest ``doc_id`` of the
     group. Repeated rows are returned each.
 
-    Sets are told apart by 64-bit hashes. Intermediate tables are written under
-    ``spark.checkpoint.dir``.
+    Sets are told apart by 64-bit hashes. Of rows that repeat a ``doc_id``, the
+    texts are taken as the same; rows without ``doc_id`` stay alone.
+
+    The result is written under ``spark.checkpoint.dir``, as are intermediate
+    tables, which are deleted.
     """
-    spark = docs.sparkSession
-    folder = new_run_dir(spark, "set-join")
+    with WorkFolder(docs.sparkSession, "similar") as work:
+        return work.keep(_grouped(docs, size, percent, work))
 
-    def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
 
-    sets = written(_shingle_sets(docs, size), "sets")
-    lists = written(_lists(_index(docs, _common_shingles(docs, size), size, percent)), "lists")
+def _grouped(docs: DataFrame, size: int, percent: int, work: WorkFolder) -> DataFrame:
+    sets = work.write(_shingle_sets(docs, size), "sets")
+    lists = work.write(_lists(_index(docs, _common_shingles(docs, size), size, percent)), "lists")
     first = sets.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
-    def texts_of(pairs: DataFrame, name: str) -> DataFrame:
+    def texts_of(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.col("a").alias("set_id")).distinct().union(pairs.select("b").distinct()).distinct()
-        ids = ids.join(first, "set_id")
-        ids = broadcast_if_small(written(ids, f"{name}-ids"))
-        return written(docs.select("doc_id", "text").join(ids, "doc_id").dropDuplicates(["set_id"])
-                       .select("set_id", "text"), f"{name}-texts")
+        ids = broadcast_if_small(work.write(ids.join(first, "set_id"), "ids"))
+        return work.write(docs.select("doc_id", "text").join(ids, "doc_id").dropDuplicates(["set_id"])
+                          .select("set_id", "text"), "texts")
 
-    links = spark.createDataFrame([], "a long, b long")
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
 
-    def compared(pairs: DataFrame, name: str) -> DataFrame:
-        """Groups after these pairs are compared too."""
+    def compare(pairs: DataFrame, name: str) -> None:
+        """Add the links among these pairs."""
         nonlocal links
-        pairs = written(pairs, name)
-        links = links.union(written(_linked(pairs, texts_of(pairs, name), size, percent), f"{name}-links"))
-        return connected_components(links)
+        pairs = work.write(pairs, "pairs")
+        links = links.union(work.write(_linked(pairs, texts_of(pairs), size, percent), f"links-{name}"))
+        work.drop("pairs", "ids", "texts")
 
     for turn in range(len(CENTRES)):
-        groups = compared(_stars(lists, turn, percent), f"stars-{turn}")
-        lists = written(_still_mixed(lists, groups), f"lists-{turn}")
-    groups = compared(_pairs_between_groups(lists, percent), "others")
-
-    by_set = first.join(groups.withColumnRenamed("u", "set_id"), "set_id", "left").withColumn(
-        "group", F.coalesce("v", "set_id"))
-    smallest = by_set.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    named = by_set.join(smallest, "group").select("set_id", "component_id")
+        compare(_stars(lists, turn, percent), str(turn))
+        groups = connected_components(links, f"{work.path}/groups-{turn}")
+        lists = work.write(_still_mixed(lists, groups), f"lists-{turn}")
+        work.drop(f"lists-{turn - 1}" if turn else "lists", f"groups-{turn}")
+    compare(_pairs_between_groups(lists, percent), "others")
+
+    # With each set named by its smallest doc_id, the smallest name in a group is the group's.
+    for end in ("a", "b"):
+        links = links.join(first.withColumnRenamed("set_id", end), end).drop(end).withColumnRenamed("doc_id", f"{end}_doc")
+    groups = connected_components(links, f"{work.path}/groups")
+    named = first.join(groups.withColumnRenamed("u", "doc_id"), "doc_id", "left").select(
+        "set_id", F.coalesce("v", "doc_id").alias("component_id"))
     return sets.join(named, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
