@@ -8,6 +8,7 @@ share of all requests, so these helpers never put one key's rows in one group:
   into blocks of consecutive values; each (key, block) is scanned by a window
   of bounded size, and a small per-block summary carries the answer across
   blocks.
+* :func:`running_sum` adds values up in order, with blocks and a summary in the same way.
 * :func:`chain_members` follows "next" pointers from chain heads by pointer
   jumping: level k links each node to its 2^k-th successor, so a chain of n
   nodes needs log2(n) joins. Each level is written to the shared folder, which
@@ -69,6 +70,21 @@ def last_before(points: DataFrame, probes: DataFrame, block: int = BLOCK) -> Dat
     return _asof(points, probes, False, block)
 
 
+def running_sum(rows: DataFrame, groups: list[str], block: str, order: str, value: str, name: str) -> DataFrame:
+    """Add column ``name``: the sum of ``value`` over the rows of the same group up to this one.
+
+    Rows go by ``block`` and then by ``order``, which is unique within a group's
+    block. Only the rows of a block, and the totals of a group's blocks, come together.
+    """
+    within = Window.partitionBy(*groups, block).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*groups).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = rows.withColumn("_within", F.sum(value).over(within))
+    totals = rows.groupBy(*groups, block).agg(F.sum(value).alias("_total")).select(
+        *groups, block, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
+    return (scanned.join(totals, [*groups, block])
+            .withColumn(name, F.col("_within") + F.col("_before")).drop("_within", "_before"))
+
+
 def chain_members(spark: SparkSession, edges: DataFrame, heads: DataFrame, work_dir: str) -> DataFrame:
     """Nodes reachable from ``heads`` (column node) along ``edges`` (node, to).
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentalmart.operators import customers as C
+from rentalmart.operators import demand as D
 from rentalmart.operators import requests as RQ
 from rentalmart.operators.reports import summarize
 from rentalmart.plans.publish import MartStore
@@ -71,6 +72,44 @@ def apply_requests(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/outcomes")
 
 
+def unmet_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Checkouts of the desk log refused because the copy was out, per store and film."""
+    return find_unmet_demand(_src(spark, folder), new_run_dir(spark, "unmet_demand"))[0]
+
+
+def find_unmet_demand(src: Sources, run: str) -> tuple[DataFrame, DataFrame]:
+    """The unmet demand of the desk log of ``src``, and the rental rows the log changes; both written to the new folder ``run``."""
+    log = src.desk_request
+    result = RQ.apply_requests(log, src, f"{run}/work")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{run}/{name}")
+        return src.spark.read.parquet(f"{run}/{name}")
+
+    outcomes = written(result.outcomes, "outcomes")
+    return written(D.unmet_demand(log, src, outcomes), "demand"), written(result.rentals, "rental_changes")
+
+
+def move_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Move spare copies to the stores that had to refuse customers the film; one row per moved copy.
+
+    Writes the inventory table with the moved copies in their new stores.
+    """
+    return reassign_copies(_src(spark, folder), new_run_dir(spark, "move_copies"))
+
+
+def reassign_copies(src: Sources, run: str) -> DataFrame:
+    """Write the moves and the new inventory table of ``src`` to the new folder ``run`` (see :func:`move_copies`)."""
+    demand, changed = find_unmet_demand(src, run)
+    rentals = src.rental_distinct.join(changed, "rental_id", "left_anti").unionByName(changed)
+    D.move_copies(src, rentals, demand).write.parquet(f"{run}/moves")
+    moves = src.spark.read.parquet(f"{run}/moves")
+    (src.inventory.join(moves.select("inventory_id", "to_store_id"), "inventory_id", "left")
+     .withColumn("store_id", F.coalesce("to_store_id", "store_id")).select(src.inventory.columns)
+     .write.parquet(f"{run}/inventory.parquet"))
+    return moves
+
+
 def apply_requests_rows(spark: SparkSession, folder: str) -> DataFrame:
     result, _ = _apply(spark, folder)
     return result.rentals

@@ -29,6 +29,8 @@ from rentalmart.sources.schemas import FACT_FILE_SCHEMA, MART_SCHEMAS, MART_TABL
 from rentalmart.session import remove_own_folder
 from rentalmart.sources.tables import Sources
 
+NAMED_ROOT = "spark.rentalmart.namedRoot"  # session setting: root of the mart whose tables have names in SQL
+
 
 class MartValidationError(RuntimeError):
     """The new version broke a declared constraint and was not published."""
@@ -72,13 +74,14 @@ class MartStore:
     def name_views(self, version: str | None = None) -> list[str]:
         """Name the mart tables and ``fact_by_actor`` for SQL, all of one version (default: the current one).
 
-        The names belong to the Spark session. Called again after a refresh,
-        they move to the new version.
+        The names belong to the Spark session. They move to every version that
+        the session then publishes under this root.
         """
         mart = self.read(version)
         views = mart.tables() | {"fact_by_actor": fact_by_actor(mart.fact_rental, mart.dim_film)}
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
+        self.spark.conf.set(NAMED_ROOT, self.root)
         return list(views)
 
     def counts(self, version: str | None = None) -> DataFrame:
@@ -152,4 +155,6 @@ class MartStore:
         for c in counts[1:]:
             marker = marker.unionByName(c)
         marker.coalesce(1).write.json(f"{self.root}/published/{version}")
+        if self.spark.conf.get(NAMED_ROOT, None) == self.root:
+            self.name_views(version)
         return version

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentalmart.operators import customers as C
+from rentalmart.operators import demand as D
 from rentalmart.operators import payments as P
 from rentalmart.operators import rentals as RT
 from rentalmart.operators import search as S
@@ -88,9 +89,15 @@ def search_films_all(spark: SparkSession, folder: str) -> DataFrame:
     return S.search_films(Sources(spark, folder), None)
 
 
-def search_films_sql(spark: SparkSession, folder: str, title: str | None = "matrix") -> DataFrame:
-    """The search through its SQL table function, called from SQL with ``title``."""
+def search_films_sql(spark: SparkSession, folder: str, title: str = "matrix") -> DataFrame:
+    """The search through its SQL table function: the rows for ``title``, then those for no title, told apart by ``asked``."""
     name = S.register_search_function(spark, Sources(spark, folder))
-    if title is None:
-        return spark.sql(f"SELECT * FROM {name}(CAST(NULL AS STRING))")
-    return spark.sql(f"SELECT * FROM {name}(:title)", args={"title": title})
+    return spark.sql(f"""
+        SELECT :title AS asked, * FROM {name}(:title)
+        UNION ALL SELECT CAST(NULL AS STRING) AS asked, * FROM {name}(CAST(NULL AS STRING))
+    """, args={"title": title})
+
+
+def related_films(spark: SparkSession, folder: str) -> DataFrame:
+    """For every film, the ten films that most of its customers also rented."""
+    return D.related_films(Sources(spark, folder))

@@ -145,8 +145,7 @@ def test_views_show_the_newest_version_after_a_refresh(spark, small, tmp_path):
     store.refresh(src.replace(rental=src.rental.limit(0)))
     names = store.name_views()
     assert spark.table("fact_rental").count() == spark.table("fact_by_actor").count() == 0
-    version = store.refresh(src)
-    store.name_views()
+    version = MartStore(spark, store.root).refresh(src)
     counts = {r.table_name: r.row_count for r in store.counts(version).collect()}
     assert {name: spark.table(name).count() for name in names if name != "fact_by_actor"} == counts
     by_actor = spark.sql("SELECT count(DISTINCT fact_key) FROM fact_by_actor").first()[0]

@@ -2,6 +2,8 @@
 
 from helpers import sources
 from rentalmart.operators.search import register_search_function, search_films, search_films_batch
+from rentalmart.plans.rental_jobs import search_films_sql
+from rentalmart.sources.tables import Sources
 
 
 def _films(spark):
@@ -35,3 +37,13 @@ def test_sql_function_and_batch_equal_the_search(spark):
     for q in ("red", "o%o", "%"):
         assert sorted((r.film_id, r.category or "") for r in batch if r.q == q) == sorted(
             (r.film_id, r.category or "") for r in search_films(src, q).collect())
+
+
+def test_registered_sql_search_holds_both_calls(spark, small):
+    found = search_films_sql(spark, small, "an").collect()
+    src = Sources(spark, small)
+    for asked in ("an", None):
+        own = [tuple(r)[1:] for r in found if r.asked == asked]
+        wanted = [tuple(r) for r in search_films(src, asked).collect()]
+        assert sorted(map(str, own)) == sorted(map(str, wanted)) and wanted
+        assert [r[1] for r in own] == [r[1] for r in wanted]
