@@ -265,7 +265,7 @@ class FactRows:
     straight from the sources use it and skip assigning and joining keys.
     """
 
-    facts: DataFrame       # rental_id, country, city, address, store_id, category, title, year, month, day, rental_count, amount
+    facts: DataFrame       # rental_id, customer_id, country, city, address, store_id, category, title, year, month, day, rental_count, amount
     film_rows: DataFrame   # category, actors, title
     places: DataFrame      # country, city, address
 
@@ -278,7 +278,7 @@ def fact_values(src: Sources) -> FactRows:
                .select("rental_id", "inventory_id", "customer_id", *date_parts(), charge().alias("amount")))
     facts = (rentals.join(copies, "inventory_id")
              .join(customer_places(src), "customer_id")
-             .select("rental_id", "country", "city", "address", "store_id", "category", "title",
+             .select("rental_id", "customer_id", "country", "city", "address", "store_id", "category", "title",
                      "year", "month", "day", F.lit(1).cast("int").alias("rental_count"), "amount"))
     return FactRows(facts, rows, place_rows(src))
 

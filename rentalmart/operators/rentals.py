@@ -195,3 +195,29 @@ def approx_rental_hours_quantiles(src: Sources, accuracy: int = 10000) -> DataFr
     q = F.percentile_approx("hours", [0.5, 0.9], accuracy)
     return rows.groupBy("category").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "category", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+def return_curve(src: Sources, as_of: Column) -> DataFrame:
+    """Share of rentals still out after each number of days, per category: (category, days, at_risk, returned, still_out).
+
+    Rentals that are out at ``as_of`` count up to then: they are at risk for the days they have lasted. A row for each
+    number of complete days after which some rental came back; rentals that begin after ``as_of`` or after their own
+    return are left out.
+    """
+    names = (src.film_category.select("film_id", "category_id").join(src.category.select("category_id", "name"), "category_id")
+             .select("film_id", F.col("name").alias("category")).distinct())
+    back = F.coalesce(F.col("return_date") <= as_of, F.lit(False))
+    lasted = (src.rental_distinct
+              .where((F.col("rental_date") <= as_of) & F.coalesce(F.col("rental_date") <= F.col("return_date"), F.lit(True)))
+              .select("inventory_id", back.alias("back"),
+                      days_out(F.col("rental_date"), F.when(back, F.col("return_date")).otherwise(as_of)).alias("days")))
+    # Counted per film first, so that joining the categories repeats counts and not rentals.
+    per_film = (lasted.join(src.inventory.select("inventory_id", "film_id"), "inventory_id")
+                .groupBy("film_id", "days").agg(F.count(F.lit(1)).alias("ended"), F.count_if("back").alias("returned")))
+    per_day = per_film.join(names, "film_id").groupBy("category", "days").agg(
+        F.sum("ended").alias("ended"), F.sum("returned").alias("returned"))
+    longer = Window.partitionBy("category").orderBy(F.desc("days"))
+    shorter = Window.partitionBy("category").orderBy("days")
+    return (per_day.withColumn("at_risk", F.sum("ended").over(longer)).where("returned > 0")
+            .withColumn("still_out", F.product(1 - F.col("returned") / F.col("at_risk")).over(shorter))
+            .select("category", "days", "at_risk", "returned", "still_out"))

@@ -127,3 +127,27 @@ def approx_distinct_titles(mart: Mart | FactRows, size: int = 14) -> DataFrame:
             .join(mart.dim_date.select("date_key", "year"), "date_key"))
     return rows.groupBy("country", "year").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("title", size)).cast("double").alias("titles"))
+
+
+SKETCH_SIZE = 14  # 2**14 registers: estimates are off by 0.8% as a rule
+
+
+def customer_sketches(rows: FactRows) -> DataFrame:
+    """Rentals, amount and a mergeable sketch of the customers per store, category and month."""
+    return rows.facts.groupBy("store_id", "category", "year", "month").agg(
+        F.sum("rental_count").cast("long").alias("rentals"), F.sum("amount").cast("long").alias("amount"),
+        F.hll_sketch_agg("customer_id", SKETCH_SIZE).alias("customers"))
+
+
+def cube(sketches: DataFrame) -> DataFrame:
+    """Every subtotal of :func:`customer_sketches` over stores, categories and time, with the estimated ``renters``.
+
+    Null stands for all stores, categories, years or months. A customer counts once in each subtotal.
+    """
+    by = ["store_id", "category", "year", "month"]
+    sets = [[*store, *category, *time] for store in ([], by[:1]) for category in ([], by[1:2])
+            for time in ([], by[2:3], by[2:])]
+    return sketches.groupingSets([[F.col(name) for name in one] for one in sets], *by).agg(
+        F.sum("rentals").alias("rentals"), F.sum("amount").alias("amount"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).cast("double").alias("renters")).select(
+        *by, "rentals", "amount", "renters")

@@ -162,3 +162,13 @@ def check_references(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_references(spark: SparkSession, folder: str) -> DataFrame:
     return Q.source_references(Sources(spark, folder))
+
+
+def mart_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """All subtotals by store, category and time, with the number of different customers.
+
+    The sketches of customers per store, category and month are written first, for other questions to merge.
+    """
+    path = f"{new_run_dir(spark, 'mart_cube')}/customer_sketches"
+    R.customer_sketches(_facts(spark, folder)).write.parquet(path)
+    return R.cube(spark.read.parquet(path))

@@ -10,6 +10,9 @@ from rentalmart.operators import demand as D
 from rentalmart.operators import payments as P
 from rentalmart.operators import rentals as RT
 from rentalmart.operators import search as S
+from rentalmart.operators import visits as V
+from rentalmart.operators.film_index import FilmIndex
+from rentalmart.session import new_run_dir
 from rentalmart.sources.tables import Sources
 
 
@@ -101,3 +104,25 @@ def search_films_sql(spark: SparkSession, folder: str, title: str = "matrix") ->
 def related_films(spark: SparkSession, folder: str) -> DataFrame:
     """For every film, the ten films that most of its customers also rented."""
     return D.related_films(Sources(spark, folder))
+
+
+def return_curve(spark: SparkSession, folder: str, as_of: str = "2026-12-01 00:00:00") -> DataFrame:
+    """Per category, the share of rentals still out after each number of days, as seen at ``as_of``."""
+    return RT.return_curve(Sources(spark, folder), F.lit(as_of).cast("timestamp_ntz"))
+
+
+def customer_visits(spark: SparkSession, folder: str, gap: str = "6 hours") -> DataFrame:
+    """Rentals that a customer took out on one visit to a store: each at most ``gap`` after the one before."""
+    return V.customer_visits(Sources(spark, folder), gap)
+
+
+def category_paths(spark: SparkSession, folder: str, least_share: float = 0.2) -> DataFrame:
+    """Orders of two or three film categories that at least ``least_share`` of the customers follow."""
+    return V.category_paths(Sources(spark, folder), least_share)
+
+
+def search_ranked(spark: SparkSession, folder: str,
+                  searches: tuple[str, ...] = ("lost ship river", "Astronaut dog", "velvet canyon betrayal")) -> DataFrame:
+    """The ten films that fit each search best, by their words; writes the word index first."""
+    index = FilmIndex.build(Sources(spark, folder).film, new_run_dir(spark, "film_index"))
+    return index.search(list(searches))
