@@ -81,6 +81,24 @@ file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
     ("CC0-1.0", """To the extent possible under law, the author has waived all copyright
 and related or neighboring rights to this work."""),
     ("all-rights-reserved", "All rights reserved."),
+    ("MIT", "All rights reserved.\n\nReleased under the MIT License."),
+    ("MIT", "SPDX-License-Identifier: MIT"),
+    ("GPL-2.0-or-later", "SPDX-License-Identifier: GPL-2.0+ WITH Classpath-exception-2.0"),
+    ("LGPL-2.1-only", "SPDX-License-Identifier: LGPL-2.1"),
+    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    ("MIT", "This project is licensed under the MIT license - see the LICENSE file for details."),
+    ("MIT", "This project is licensed under the terms of the\nMIT license, see [LICENSE.md](LICENSE.md)."),
+    ("Apache-2.0", "The example library is released under the Apache 2.0 license."),
+    ("BSD-3-Clause", "Distributed under the 3-clause BSD license. See LICENSE for more information."),
+    ("GPL-3.0-only", "This tool is licensed under GPLv3."),
+    ("ISC", """Permission to use, copy, modify, and distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+    ("GPL-3.0-only", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n"
+                     "Everyone is permitted to copy and distribute verbatim copies of this license document.\n\n"
+                     + _gnu("General", "3", True).replace("This program is free", "<name of program> is free")),
+    ("GPL-2.0-only", "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991"),
+    ("Apache-2.0", "                                 Apache License\n                           Version 2.0, January 2004"),
 ]
 
 
@@ -93,5 +111,13 @@ def test_notices(mark):
             assert licences.match_rules(licences.sentence_ids(shown)) == [licence], shown
 
 
+def test_several_licences_and_ordinary_text():
+    def found(text):
+        return licences.match_rules(licences.sentence_ids(text))
+    assert found("/* SPDX-License-Identifier: (MIT OR Apache-2.0) */\nint x;") == ["MIT", "Apache-2.0"]
+    assert found("SPDX-License-Identifier: Example-1.0") == []
+    assert found("He was licensed under no name. The fish is available under the bridge; see the MIT press.") == []
+
+
 def test_every_licence_has_a_notice():
     assert {licence for licence, _ in licences.RULES} == {licence for licence, _ in NOTICES}
