@@ -57,7 +57,7 @@ def assign_keys(df: DataFrame, key: str, order_by: Sequence[str | Column],
     bucket = F.coalesce(F.pmod(F.xxhash64(*cols), F.lit(n)), F.lit(0))
     framed = df.withColumn(_BUCKET, bucket)
     if distinct_on:
-        framed = framed.repartition(n, _BUCKET).dropDuplicates([_BUCKET, *distinct_on])
+        framed = framed.repartition(_BUCKET).dropDuplicates([_BUCKET, *distinct_on])
     numbered = framed.withColumn(
         _ROW, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*cols))
     )

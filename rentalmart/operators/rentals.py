@@ -96,12 +96,11 @@ def dropped_rentals(src: Sources) -> DataFrame:
     film_flags = (cats.select("film_id").distinct().withColumn("has_category", F.lit(True))
                   .join(with_rows.select("film_id").distinct().withColumn("has_row", F.lit(True)),
                         "film_id", "left"))
-    patrons = src.patron.select("customer_id", F.lit(True).alias("customer_ok"))
     placed = M.customer_places(src).select("customer_id", F.lit(True).alias("place_ok"))
+    patrons = src.patron.select("customer_id", F.lit(True).alias("customer_ok")).join(placed, "customer_id", "left")
     r = (src.rental_distinct.select("rental_id", "rental_date", "inventory_id", "customer_id")
          .join(copies.withColumn("copy_ok", F.lit(True)), "inventory_id", "left")
          .join(patrons, "customer_id", "left")
-         .join(placed, "customer_id", "left")
          .join(film_flags, "film_id", "left"))
     reason = (F.when(F.col("rental_date").isNull(), "no_date")
               .when(F.col("copy_ok").isNull(), "no_copy")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentalmart.functions.keys import rank_by_id
-from rentalmart.operators.sequencing import chain_members, last_before, next_after
+from rentalmart.operators.sequencing import chain_members, join_known, last_before, next_after
 from rentalmart.sources.schemas import SOURCE_SCHEMAS
 from rentalmart.sources.tables import Sources
 
@@ -131,10 +131,10 @@ def register_checkouts(log: DataFrame, src: Sources) -> RequestResult:
     co = _validity(requests_of(log, "checkout").select(
         "request_id", "requested_at", "customer_id", "inventory_id", "staff_id", "amount",
         "rental_id"), src)
-    busy = (src.rental_distinct.where(F.col("return_date").isNull())
+    busy = (src.rental.where(F.col("return_date").isNull())
             .select("inventory_id").distinct().withColumn("busy", F.lit(True)))
     first = co.where("valid").groupBy("inventory_id").agg(F.min("request_id").alias("winner"))
-    judged = co.join(busy, "inventory_id", "left").join(first, "inventory_id", "left")
+    judged = co.join(busy.join(first, "inventory_id", "full_outer"), "inventory_id", "left")
     status = (F.when(F.col("busy").isNotNull(), "unavailable")
               .when(F.col("request_id") > F.col("winner"), "unavailable")
               .when(~F.col("valid"), "invalid_reference")
@@ -238,7 +238,7 @@ def apply_requests(log: DataFrame, src: Sources, work_dir: str, joined: DataFram
         rented_nodes.select(F.col("inventory_id").alias("g"), F.col("node").alias("x")),
         others.select(F.col("inventory_id").alias("g"), F.col("request_id").alias("at"),
                       F.col("request_id").alias("pid")))
-    cover = (prev.join(rented_nodes.select(F.col("node").alias("found"), "closed_by"), "found", "left")
+    cover = (join_known(prev, rented_nodes.select(F.col("node").alias("found"), "closed_by"), "found")
              .select(F.col("pid").alias("request_id"),
                      (F.col("found").isNotNull()
                       & (F.col("closed_by").isNull() | (F.col("closed_by") > F.col("pid")))).alias("covered")))
@@ -274,7 +274,7 @@ def apply_requests(log: DataFrame, src: Sources, work_dir: str, joined: DataFram
     # Rows: new rentals (closed when returned later in the log) and closed old ones.
     times = rt.select(F.col("request_id").alias("closed_by"), F.col("requested_at").alias("closed_at"))
     rented = co_status.where(F.col("status") == "rented")
-    new_rows = (rented.join(times, "closed_by", "left")
+    new_rows = (join_known(rented, times, "closed_by")
                 .select("rental_id", F.col("requested_at").alias("rental_date"), "inventory_id",
                         "customer_id", "staff_id", F.col("closed_at").alias("return_date"),
                         F.coalesce("closed_at", "requested_at").alias("last_update")))

@@ -70,6 +70,12 @@ def last_before(points: DataFrame, probes: DataFrame, block: int = BLOCK) -> Dat
     return _asof(points, probes, False, block)
 
 
+def join_known(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Left join on ``key`` in which rows with a null key stay where they are, instead of meeting in one task."""
+    found = rows.where(F.col(key).isNotNull()).join(others, key, "left")
+    return found.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
+
+
 def running_sum(rows: DataFrame, groups: list[str], block: str, order: str, value: str, name: str) -> DataFrame:
     """Add column ``name``: the sum of ``value`` over the rows of the same group up to this one.
 
@@ -102,10 +108,8 @@ def chain_members(spark: SparkSession, edges: DataFrame, heads: DataFrame, work_
         if level.where(F.col("to").isNotNull()).limit(1).count() == 0:
             break
         levels.append(level)
-        a = level.alias("a")
-        b = level.alias("b")
-        level = (a.join(b, F.col("a.to") == F.col("b.node"), "left")
-                 .select(F.col("a.node").alias("node"), F.col("b.to").alias("to")))
+        further = level.select(F.col("node").alias("to"), F.col("to").alias("_after"))
+        level = join_known(level, further, "to").select("node", F.col("_after").alias("to"))
         k += 1
     reached = heads.select("node")
     for level in reversed(levels):

@@ -118,7 +118,7 @@ def apply_requests_rows(spark: SparkSession, folder: str) -> DataFrame:
 def register_customers(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
     run = new_run_dir(spark, "register_customers")
-    result = C.register_customers(src.desk_request, src)
+    result = C.register_customers(src.desk_request, src, f"{run}/judged")
     result.patrons.write.parquet(f"{run}/patron_appends")
     result.addresses.write.parquet(f"{run}/address_appends")
     return result.outcomes
@@ -150,7 +150,7 @@ def request_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of outcomes per kind and status over the whole desk log."""
     src = _src(spark, folder)
     run = new_run_dir(spark, "request_outcome_summary")
-    signups = C.register_customers(src.desk_request, src).outcomes
+    signups = C.register_customers(src.desk_request, src, f"{run}/judged").outcomes
     mixed = RQ.apply_requests(src.desk_request, src, f"{run}/work").outcomes
     return RQ.outcome_summary(signups, mixed, src.desk_request)
 
@@ -198,7 +198,7 @@ def close_day(src: Sources, run: str) -> DataFrame:
     written(failed, "quarantine")
     log = written(valid, "requests")
 
-    signed = C.register_customers(log, src)
+    signed = C.register_customers(log, src, f"{run}/judged")
     joined = written(signed.created.select(F.col("new_customer_id").alias("customer_id"),
                                            F.col("request_id").alias("joined_by")), "joined")
     applied = RQ.apply_requests(log, src, f"{run}/work", joined)

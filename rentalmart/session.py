@@ -28,12 +28,18 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/rentalmart/{name}-{uuid.uuid4().hex[:12]}"
 
 
+BUCKETS_PER_TASK = 32
+
+
 def key_buckets(spark: SparkSession) -> int:
-    """Number of hash buckets used to assign dense surrogate keys."""
+    """Number of hash buckets used to assign dense surrogate keys.
+
+    Buckets are dealt out to tasks by a hash; as there are many more buckets than tasks, each task gets about as many.
+    """
     value = spark.conf.get("spark.rentalmart.keyBuckets", None)
     if value:
         return max(1, int(value))
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    return BUCKETS_PER_TASK * max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

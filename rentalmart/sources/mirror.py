@@ -102,13 +102,8 @@ def export_changes(mirror: DataFrame, export: DataFrame, key: Sequence[str]) ->
 
 
 def sync_with_export(mirror: DataFrame, export: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """(new mirror, changes): upsert new and changed rows of ``export``, drop keys it lacks.
+    """(new mirror, changes): new and changed rows of ``export`` replace those of the mirror, keys it lacks go.
 
-    Unchanged rows are kept from the mirror; the result holds one row per key
-    of the export, equal to its export row.
+    Unchanged rows are equal in both, so the new mirror is one row per key of the export.
     """
-    key = list(key)
-    changes = export_changes(mirror, export, key)
-    upserts = export.dropDuplicates(key).join(changes.where(F.col("change") != "delete"), key, "left_semi")
-    kept = mirror.dropDuplicates(key).join(changes.select(*key), key, "left_anti")
-    return kept.unionByName(upserts.select(*mirror.columns)), changes
+    return export.dropDuplicates(list(key)).select(*mirror.columns), export_changes(mirror, export, key)
