@@ -37,7 +37,8 @@ def facts(src) -> list[dict]:
             if (category, title) in names:
                 known = [f"{a} {b}" for a, b in names[category, title] if a is not None and b is not None]
                 found.append({
-                    "customer_id": r["customer_id"], "country": country["country"], "city": city["city"], "store_id": copy["store_id"],
+                    "customer_id": r["customer_id"], "country": country["country"], "city": city["city"],
+                    "address": address["address"], "store_id": copy["store_id"],
                     "category": category, "title": title, "year": r["rental_date"].year,
                     "month": r["rental_date"].month, "day": r["rental_date"].day, "amount": 500 * days,
                     "actors": [x.strip() for name in known for x in name.split(",") if x.strip()]})
