@@ -220,3 +220,24 @@ def return_curve(src: Sources, as_of: Column) -> DataFrame:
     return (per_day.withColumn("at_risk", F.sum("ended").over(longer)).where("returned > 0")
             .withColumn("still_out", F.product(1 - F.col("returned") / F.col("at_risk")).over(shorter))
             .select("category", "days", "at_risk", "returned", "still_out"))
+
+
+WEEKS_BACK = 52
+
+
+def rental_forecast(src: Sources, as_of: Column, days: int = 28) -> DataFrame:
+    """Rentals to expect per store on each of the ``days`` days from the date ``as_of`` on: (store_id, day, expected).
+
+    A store's mean on the same day of the week over the ``WEEKS_BACK`` weeks before. Rentals from ``as_of`` on, and those
+    without a start or an existing copy, don't count.
+    """
+    copies = src.inventory.select("inventory_id", "store_id")
+    weekday = F.dayofweek("day").alias("weekday")
+    past = (src.rental_distinct.select("inventory_id", F.to_date("rental_date").alias("day"))
+            .where((F.col("day") < as_of) & (F.col("day") >= F.date_sub(as_of, 7 * WEEKS_BACK)))
+            .groupBy("inventory_id", weekday).count().join(copies, "inventory_id")
+            .groupBy("store_id", "weekday").agg((F.sum("count") / WEEKS_BACK).alias("mean")))
+    ahead = copies.select("store_id").distinct().select(
+        "store_id", F.explode(F.sequence(as_of, F.date_add(as_of, days - 1))).alias("day"))
+    return ahead.select("*", weekday).join(past, ["store_id", "weekday"], "left").select(
+        "store_id", "day", F.coalesce("mean", F.lit(0.0)).alias("expected"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rentalmart.operators import customers as C
 from rentalmart.operators import demand as D
+from rentalmart.operators import privacy as PR
 from rentalmart.operators import requests as RQ
 from rentalmart.operators.reports import summarize
 from rentalmart.plans.publish import MartStore
@@ -216,3 +217,23 @@ def close_day(src: Sources, run: str) -> DataFrame:
                         rental=written(unchanged.unionByName(changed), "rental.parquet"))
     store = MartStore(src.spark, f"{run}/mart")
     return summarize(store.read(store.refresh(after)), ["category", "year", "month"])
+
+
+def forget_customers(spark: SparkSession, folder: str, keep_from: str = "2025-12-01 00:00:00") -> DataFrame:
+    """Remove the personal data of customers who were last seen before ``keep_from``; one row per forgotten patron."""
+    return forget_patrons(_src(spark, folder), new_run_dir(spark, "forget_customers"), keep_from)
+
+
+def forget_patrons(src: Sources, run: str, keep_from: str) -> DataFrame:
+    """Write the patron and address tables of ``src`` without the data of forgotten customers, and publish their mart.
+
+    All go to the new folder ``run``, whose mart has this one version, so none there shows a removed address.
+    """
+    PR.forgotten_customers(src, F.lit(keep_from).cast("timestamp_ntz")).write.parquet(f"{run}/forgotten")
+    forgotten = src.spark.read.parquet(f"{run}/forgotten")
+    PR.clear(src.patron, forgotten.select("customer_id"), PR.CLEARED_PATRON).write.parquet(f"{run}/patron.parquet")
+    PR.clear(src.address, forgotten.where("address_cleared").select("address_id"),
+             PR.CLEARED_ADDRESS).write.parquet(f"{run}/address.parquet")
+    after = src.replace(**{name: src.spark.read.parquet(f"{run}/{name}.parquet") for name in ("patron", "address")})
+    MartStore(src.spark, f"{run}/mart").refresh(after)
+    return forgotten.select("customer_id", "last_seen", "address_cleared")

@@ -126,3 +126,8 @@ def search_ranked(spark: SparkSession, folder: str,
     """The ten films that fit each search best, by their words; writes the word index first."""
     index = FilmIndex.build(Sources(spark, folder).film, new_run_dir(spark, "film_index"))
     return index.search(list(searches))
+
+
+def rental_forecast(spark: SparkSession, folder: str, as_of: str = "2026-11-03") -> DataFrame:
+    """Rentals to expect per store and day over the four weeks from ``as_of`` on, for planning staff."""
+    return RT.rental_forecast(Sources(spark, folder), F.lit(as_of).cast("date"))

@@ -107,3 +107,22 @@ def test_cube(spark, small, rows):
     found = {tuple(r)[:4]: tuple(r)[4:] for r in mart_jobs.mart_cube(spark, small).collect()}
     assert {key: list(values[:2]) for key, values in found.items()} == totals
     assert all(abs(values[2] - len(renters[key])) <= 0.05 * len(renters[key]) for key, values in found.items())
+
+
+def test_forecast(spark, data_dir):
+    folder, start = f"{data_dir}/sf0.01", dt.date(2026, 11, 3)
+    found = {(r.store_id, r.day): r.expected for r in rental_jobs.rental_forecast(spark, folder, str(start)).collect()}
+    src = Sources(spark, folder)
+    days = Counter((r.store_id, r.day) for r in src.rental_distinct.join(src.inventory, "inventory_id").selectExpr(
+        "store_id", "CAST(rental_date AS DATE) AS day").where("day IS NOT NULL").collect())
+    stores = {r.store_id for r in src.inventory.select("store_id").distinct().collect()}
+    ahead = [start + dt.timedelta(i) for i in range(28)]
+    assert found.keys() == set(product(stores, ahead))
+    errors, plain_errors = 0.0, 0.0
+    for store, day in found:
+        weeks = [days[store, day - dt.timedelta(7 * i)] for i in range(1, 60) if start - dt.timedelta(364) <= day - dt.timedelta(7 * i) < start]
+        assert found[store, day] == pytest.approx(sum(weeks) / 52)
+        plain = sum(days[store, start - dt.timedelta(i)] for i in range(1, 365)) / 364
+        errors += (found[store, day] - days[store, day]) ** 2
+        plain_errors += (plain - days[store, day]) ** 2
+    assert errors <= 1.1 * plain_errors
