@@ -2,12 +2,15 @@
 
 ``refresh_mart`` and ``mart_entry`` publish a new mart version under the shared
 folder named by ``spark.checkpoint.dir``. ``fact_rental`` and ``fact_by_actor``
-write the four dimensions there first. The reports group fact rows by the
+write the five tables there and read them; the checks delete them again. The reports group fact rows by the
 natural values the keys stand for, read straight from the sources.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from rentalmart.operators import mart as M
 from rentalmart.operators import reports as R
 from rentalmart.operators import quality as Q
 from rentalmart.plans.publish import MartStore
-from rentalmart.session import new_run_dir
+from rentalmart.session import new_run_dir, remove_own_folder
 from rentalmart.sources.tables import Sources
 
 
@@ -27,8 +30,23 @@ def _facts(spark: SparkSession, folder: str) -> M.FactRows:
     return M.fact_values(Sources(spark, folder))
 
 
-def _staged(spark: SparkSession, folder: str) -> M.Mart:
-    return M.build_mart_staged(Sources(spark, folder), new_run_dir(spark, "dims"))
+def _written(spark: SparkSession, folder: str, root: str | None = None) -> M.Mart:
+    """The mart, written to the new folder ``root`` without being published."""
+    root = root or new_run_dir(spark, "mart-tables")
+    mart = M.build_mart_staged(Sources(spark, folder), root)
+    mart.fact_rental.write.parquet(f"{root}/fact_rental")
+    remove_own_folder(spark, f"{root}/{M.FACT_STAGE}")
+    return replace(mart, fact_rental=spark.read.parquet(f"{root}/fact_rental"))
+
+
+def _checked(spark: SparkSession, folder: str, check: Callable[[dict[str, DataFrame]], DataFrame]) -> DataFrame:
+    """What ``check`` finds in a newly built mart, of which nothing else stays."""
+    root, found = new_run_dir(spark, "mart-tables"), new_run_dir(spark, "mart-check")
+    try:
+        check(_written(spark, folder, root).tables()).write.parquet(found)
+    finally:
+        remove_own_folder(spark, root)
+    return spark.read.parquet(found)
 
 
 def refresh(spark: SparkSession, folder: str, root: str | None = None) -> tuple[MartStore, str]:
@@ -87,11 +105,11 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_rental(spark: SparkSession, folder: str) -> DataFrame:
-    return _staged(spark, folder).fact_rental
+    return _written(spark, folder).fact_rental
 
 
 def fact_by_actor(spark: SparkSession, folder: str) -> DataFrame:
-    mart = _staged(spark, folder)
+    mart = _written(spark, folder)
     return M.fact_by_actor(mart.fact_rental, mart.dim_film)
 
 
@@ -145,19 +163,19 @@ def approx_distinct_titles_renting(spark: SparkSession, folder: str) -> DataFram
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.check_not_null(_staged(spark, folder).tables())
+    return _checked(spark, folder, Q.check_not_null)
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.check_unique(_staged(spark, folder).tables())
+    return _checked(spark, folder, Q.check_unique)
 
 
 def check_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.check_rows(_staged(spark, folder).tables())
+    return _checked(spark, folder, Q.check_rows)
 
 
 def check_references(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.check_references(_staged(spark, folder).tables())
+    return _checked(spark, folder, Q.check_references)
 
 
 def source_references(spark: SparkSession, folder: str) -> DataFrame:

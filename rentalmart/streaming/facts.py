@@ -20,9 +20,8 @@ A reader of version ``v`` takes its published tables plus the appended
 tables under their batch id and a one-row ``marks`` table last (see
 :mod:`rentalmart.streaming.state`), so a replayed batch does nothing.
 
-The largest published rental id of each version is found once. A batch whose
-rental ids are all above it skips the published facts; otherwise its check
-reads one column of the fact table and joins it with the batch's ids, which
+The largest keys of each version are found once. To skip published rentals, a
+batch reads one column of the fact table and joins it with its own ids, which
 adaptive execution broadcasts when the batch is small. The appended tables
 grow only until the next refresh starts a new version.
 """
