@@ -12,7 +12,7 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs that must write intermediate or published tables place them under this
     folder, so that the files survive the loss of any executor. A session without
-    this setting uses its warehouse, which executors share too.
+    this setting uses its warehouse. On a cluster that must not be a folder of one machine: ``ValueError``.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -20,7 +20,11 @@ def shared_root(spark: SparkSession) -> str:
             path = spark.sparkContext.getCheckpointDir()
         except Exception:
             path = None
-    return (path or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    if not path:
+        path = spark.conf.get("spark.sql.warehouse.dir")
+        if path.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return path.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
