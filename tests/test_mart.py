@@ -132,9 +132,13 @@ def test_publish_rejects_bad_version_and_keeps_previous(spark, tmp_path):
     again = store.publish(M.build_mart(good_src))
     keyed = lambda v: sorted(tuple(r) for r in store.read(v).fact_rental.collect())
     assert keyed(first) == keyed(again)
+    # A film whose cast has no complete name is no reason to keep the mart back.
+    without_cast = store.publish(M.build_mart(_src(spark)))
+    assert store.current_version() == without_cast and keyed(without_cast) == keyed(first)
+    assert [r.title for r in store.read().dim_film.where("actors IS NULL").collect()] == ["Cuatro"]
     with pytest.raises(MartValidationError):
-        store.publish(M.build_mart(_src(spark)))
-    assert store.current_version() == again
+        store.publish(M.build_mart(_src(spark, country=[{"country_id": 1, "country": None}])))
+    assert store.current_version() == without_cast
     counts = {r.table_name: r.row_count for r in store.counts().collect()}
     assert counts["fact_rental"] == 7 and counts["dim_film"] == 4
 
