@@ -94,12 +94,17 @@ def test_keys_survive_and_new_rows_go_above_the_maximum(spark, tmp_path):
 def test_failed_incremental_run_keeps_the_previous_version(spark, tmp_path):
     store = MartStore(spark, str(tmp_path / "mart"))
     first = store.refresh(sources(spark, **_rows()))
-    # An actor with no last name gives a film row without cast text, which the mart forbids.
-    broken = _rows(actor=[{"actor_id": 1, "first_name": "Zoe", "last_name": None},
-                          {"actor_id": 2, "first_name": "Ana", "last_name": "C"}])
+    # An actor with no last name gives a film row without cast text, which the mart allows.
+    actors = [{"actor_id": 1, "first_name": "Zoe", "last_name": None},
+              {"actor_id": 2, "first_name": "Ana", "last_name": "C"}]
+    second = store.refresh_incremental(sources(spark, **_rows(actor=actors)))
+    assert store.current_version() == second != first
+    assert store.read().dim_film.where("actors IS NULL").count() > 0
+    # It forbids a place without a country.
+    broken = _rows(actor=actors, country=[{"country_id": 1, "country": None}])
     with pytest.raises(MartValidationError):
         store.refresh_incremental(sources(spark, **broken))
-    assert store.current_version() == first
+    assert store.current_version() == second
     assert store.read().fact_rental.count() == 3
 
 
