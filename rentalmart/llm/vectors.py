@@ -55,7 +55,8 @@ def visit_all(queries: DataFrame, rows: DataFrame, schema: str,
     asked, held = (max(1, -(-table.count() // size)) for table, size in ((queries, QUERIES_PER_BLOCK), (rows, ROWS_PER_BLOCK)))
     to = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(held - 1).cast("long"))).alias("block")
     sent = _in_blocks(queries, asked).select(to, F.col("rows").alias("queries")).repartition(min(held, MOST_TASKS), "block")
-    pairs = sent.join(_in_blocks(rows, held), "block")
+    # Each block of queries is there once for every block of rows, far more than the size of the table suggests.
+    pairs = sent.hint("merge").join(_in_blocks(rows, held), "block")
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -86,3 +86,12 @@ def test_table_lookups_give_inner_products():
     for most, width in ((1, 1), (200, 8), (256, 13), (2 ** 20, 64), (2 ** 28, 3)):
         anchors, rows = (rng.integers(-most, most, (n, width)) for n in (5, 30))
         assert (negatives.scores(anchors, rows) == anchors @ rows.T).all()
+
+
+def test_blocks_of_queries_are_not_broadcast(spark):
+    # A few queries become a large table, as each block of rows gets them all.
+    rows = spark.createDataFrame([(i,) for i in range(200)], "vec_id long")
+    found = vectors.visit_all(rows.limit(20), rows, "vec_id long", lambda queries, held: {"vec_id": held.field("vec_id")})
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert found.count() == 200 * 3
