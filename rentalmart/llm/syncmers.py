@@ -3,10 +3,10 @@
 A window of words is an anchor when the smallest of its inner word pairs, by
 hash, is the first or the last. That depends on the window alone, so an edit
 changes only the anchors it touches and equal passages give equal anchors
-wherever they stand. Two windows in five are anchors; a fingerprint keeps the
-quarter of them whose hash ends in two zero bits, which depends on the window
-alone as well, with their positions. It is thus far shorter than the text, and
-the likeness of two texts shows which passages they share at any length.
+wherever they stand. Two windows in five are anchors, and they overlap: every
+word is in one. One anchor in four, by its own hash, ends a passage. A
+fingerprint has one number for each passage, made from all its anchors. It is
+thus far shorter than the text, but any changed word changes it.
 """
 
 from __future__ import annotations
@@ -15,20 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 6
-KEPT_BITS = 2  # one anchor in 2 ** 2 is kept
-# An anchor is one number: its hash in the high bits, the position of its first word in the low ones.
-POSITION_BITS = 28
+END_BITS = 2  # one anchor in 2 ** 2 ends a passage
 # Longer runs without white space are cut, so that texts in scripts without spaces have anchors too.
 WORD = r"([^\x20\x09-\x0D]{1,16})"
 
 
 def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the fingerprint of column ``text``: its anchors in text order, an array of numbers.
+    """Add the fingerprint of column ``text``: its passages in text order, an array of numbers.
 
-    A short text without any anchor has one for the whole text's words. A null
-    text, and one without words, has an empty fingerprint.
+    The first and the last window are always anchors. A text too short for a
+    window has one number for all its words. A null text, and one without
+    words, has an empty fingerprint.
     """
-    words, pairs = (f"_{name}_{part}" for part in ("words", "pairs"))
+    words, pairs, ends = (f"_{name}_{part}" for part in ("words", "pairs", "ends"))
     inner = WINDOW_WORDS - 1  # word pairs in a window
     hashed = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(1)),
                          lambda word: F.xxhash64(word))
@@ -38,46 +37,38 @@ def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
 
     def anchor(first: Column, at: Column) -> Column:
         middle = F.least(*[pair(at, i) for i in range(1, inner - 1)])
-        chosen = F.least(first, pair(at, inner - 1)) <= middle
-        window = F.xxhash64(first, *[pair(at, i) for i in range(2, inner, 2)])
-        kept = window.bitwiseAND(F.lit((1 << KEPT_BITS) - 1)) == 0
-        return F.when(chosen & pair(at, inner - 1).isNotNull() & kept, placed(window, at))
+        outermost = (at == 0) | pair(at, inner).isNull()
+        chosen = outermost | (F.least(first, pair(at, inner - 1)) <= middle)
+        return F.when(chosen & pair(at, inner - 1).isNotNull(),
+                      F.xxhash64(first, *[pair(at, i) for i in range(2, inner, 2)]))
 
-    def placed(hashed: Column, at: Column) -> Column:
-        return F.shiftleft(F.shiftright(hashed, POSITION_BITS), POSITION_BITS).bitwiseOR(at.cast("long"))
+    def end(anchor: Column, at: Column) -> Column:
+        ends_here = anchor.bitwiseAND(F.lit((1 << END_BITS) - 1)) == 0
+        return F.when(ends_here | (at == F.size(name) - 1), at)
+
+    def passage(last: Column, i: Column) -> Column:
+        # It starts with the last anchor of the passage before, so that the order of passages counts.
+        first = F.coalesce(F.get(F.col(ends), i - 1), F.lit(0))
+        return F.xxhash64(F.slice(name, first + 1, last - first + 1))
 
     return (
         df.withColumn(words, hashed)
         .withColumn(pairs, F.transform(words, lambda word, at: F.xxhash64(word, F.get(F.col(words), at + 1))))
         .withColumn(pairs, F.slice(pairs, 1, F.greatest(F.size(pairs) - 1, F.lit(0))))
         .withColumn(name, F.filter(F.transform(pairs, anchor), lambda x: x.isNotNull()))
-        .withColumn(name, F.when((F.size(name) == 0) & (F.size(words) > 0), F.array(placed(F.xxhash64(words), F.lit(0))))
-                    .otherwise(F.col(name)))
-        .drop(words, pairs)
+        .withColumn(ends, F.filter(F.transform(name, end), lambda x: x.isNotNull()))
+        .withColumn(name, F.when((F.size(name) == 0) & (F.size(words) > 0), F.array(F.xxhash64(words)))
+                    .otherwise(F.transform(ends, passage)))
+        .drop(words, pairs, ends)
     )
 
 
-def _links(fingerprint: str) -> Column:
-    """A hash for every anchor of the next one, how far away it is, and itself."""
-    def link(anchor: Column, at: Column) -> Column:
-        after, low = F.get(F.col(fingerprint), at + 1), F.lit((1 << POSITION_BITS) - 1)
-        return F.xxhash64(F.shiftright(anchor, POSITION_BITS), F.shiftright(after, POSITION_BITS),
-                          after.bitwiseAND(low) - anchor.bitwiseAND(low))
-
-    return F.transform(F.col(fingerprint), link)
-
-
 def likeness(one: str, other: str) -> Column:
-    """Share of anchors that stand alike in two texts, from their fingerprints; 1 for equal ones.
-
-    An anchor stands alike where the next one is the same and as far away, so
-    that a passage counts wherever it has moved to.
-    """
-    a, b = _links(one), _links(other)
+    """Share of passages that two texts have in common, wherever they stand, from their fingerprints; 1 for equal ones."""
     return F.when(F.col(one) == F.col(other), F.lit(1.0)).otherwise(
-        F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b)))
+        F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other)))
 
 
 def as_text(fingerprint: str) -> Column:
-    """A fingerprint as 16 hex digits an anchor."""
+    """A fingerprint as 16 hex digits a passage."""
     return F.array_join(F.transform(F.col(fingerprint), lambda x: F.lpad(F.hex(x), 16, "0")), "")
