@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentalmart.functions.charge import charge, days_out
+from rentalmart.functions import keys
 from rentalmart.functions.keys import assign_keys, rank_by_id
 from rentalmart.functions.text import contains_pattern, contains_pattern_col, initcap_words
 
@@ -106,3 +107,12 @@ def test_assign_keys_keeps_repeated_rows_once(spark):
     assert sorted(r.k for r in keyed) == [5, 6, 7, 8]
     assert sorted((r.rental_id, r.film_key, r.v) for r in keyed) == [
         (1, 10, "a"), (1, 11, "c"), (2, 10, "b"), (3, 12, None)]
+
+
+def test_assign_keys_gives_tasks_a_bounded_number_of_rows(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 100)
+    numbered = assign_keys(spark.range(3000), "key", ["id"], buckets=1000, stage=str(tmp_path / "numbered"),
+                           distinct_on=["id"], rows=3000)
+    assert sorted(r.key for r in numbered.collect()) == list(range(1, 3001))
+    in_tasks = spark.read.parquet(str(tmp_path / "numbered")).groupBy(F.input_file_name()).count()
+    assert in_tasks.agg(F.max("count")).first()[0] < 300
