@@ -16,3 +16,12 @@ def test_refresh(spark, tmp_path):
     store.refresh(_nameless(spark))
     assert [r.actors for r in store.read().dim_film.collect()] == [None]
     assert store.read().fact_rental.count() == 1
+
+
+def test_views(spark, tmp_path):
+    store = MartStore(spark, str(tmp_path))
+    store.refresh(_nameless(spark))
+    names = store.name_views()
+    assert (spark.table("fact_rental").count(), spark.table("fact_by_actor").count()) == (1, 0)
+    for name in names:
+        spark.catalog.dropTempView(name)
