@@ -1,6 +1,7 @@
 """Every job that publishes the mart does so when a film's cast has no complete name, and so no text."""
 
 from helpers import hours
+from rentalmart.plans.desk_jobs import close_day
 from rentalmart.plans.publish import MartStore
 from test_desk_day import _shop
 
@@ -25,3 +26,8 @@ def test_views(spark, tmp_path):
     assert (spark.table("fact_rental").count(), spark.table("fact_by_actor").count()) == (1, 0)
     for name in names:
         spark.catalog.dropTempView(name)
+
+
+def test_closed_day(spark, tmp_path):
+    found = close_day(_nameless(spark, desk_request=[RETURN]), str(tmp_path)).collect()
+    assert [(r.category, r.rentals) for r in found] == [("Drama", 1)]
