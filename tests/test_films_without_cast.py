@@ -1,7 +1,7 @@
 """Every job that publishes the mart does so when a film's cast has no complete name, and so no text."""
 
 from helpers import hours
-from rentalmart.plans.desk_jobs import close_day
+from rentalmart.plans.desk_jobs import close_day, forget_patrons
 from rentalmart.plans.publish import MartStore
 from test_desk_day import _shop
 
@@ -31,3 +31,8 @@ def test_views(spark, tmp_path):
 def test_closed_day(spark, tmp_path):
     found = close_day(_nameless(spark, desk_request=[RETURN]), str(tmp_path)).collect()
     assert [(r.category, r.rentals) for r in found] == [("Drama", 1)]
+
+
+def test_forgotten_customers(spark, tmp_path):
+    assert not forget_patrons(_nameless(spark), str(tmp_path), "2030-01-01").collect()
+    assert MartStore(spark, f"{tmp_path}/mart").read().fact_rental.count() == 1
