@@ -4,6 +4,7 @@ from helpers import hours
 from rentalmart.plans.desk_jobs import close_day, forget_patrons
 from rentalmart.plans.publish import MartStore
 from test_desk_day import _shop
+from test_live_mart import _stream
 
 RETURN = {"request_id": 1, "kind": "return", "rental_id": 1, "requested_at": hours(30)}
 
@@ -36,3 +37,8 @@ def test_closed_day(spark, tmp_path):
 def test_forgotten_customers(spark, tmp_path):
     assert not forget_patrons(_nameless(spark), str(tmp_path), "2030-01-01").collect()
     assert MartStore(spark, f"{tmp_path}/mart").read().fact_rental.count() == 1
+
+
+def test_live_mart(spark, tmp_path):
+    store = _stream(spark, _nameless(spark), str(tmp_path), [RETURN])
+    assert store.read().fact_rental.count() == 1
