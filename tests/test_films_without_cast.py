@@ -3,6 +3,7 @@
 from helpers import hours
 from rentalmart.plans.desk_jobs import close_day, forget_patrons
 from rentalmart.plans.publish import MartStore
+from rentalmart.streaming.facts import appended_facts, stream_facts
 from test_desk_day import _shop
 from test_live_mart import _stream
 
@@ -42,3 +43,11 @@ def test_forgotten_customers(spark, tmp_path):
 def test_live_mart(spark, tmp_path):
     store = _stream(spark, _nameless(spark), str(tmp_path), [RETURN])
     assert store.read().fact_rental.count() == 1
+
+
+def test_streamed_facts(spark, tmp_path):
+    src, store = _nameless(spark), MartStore(spark, f"{tmp_path}/mart")
+    store.refresh(src.replace(rental=src.rental.limit(0)))
+    src.rental.write.parquet(f"{tmp_path}/landing")
+    stream_facts(spark, f"{tmp_path}/landing", src, store, f"{tmp_path}/state", f"{tmp_path}/checkpoint").awaitTermination()
+    assert appended_facts(spark, f"{tmp_path}/state").count() == 1
