@@ -21,7 +21,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rentalmart.session import tasks_for
+
 BLOCK = 1 << 16
+ROWS_PER_PART = 100_000
 
 
 def _asof(points: DataFrame, probes: DataFrame, forward: bool, block: int) -> DataFrame:
@@ -76,6 +79,26 @@ def join_known(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return found.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
 
 
+def busy_keys(rows: DataFrame, key: str, most: int = ROWS_PER_PART) -> DataFrame:
+    """(key, parts) for every ``key`` with more than ``most`` rows: the number of parts to deal its rows out to."""
+    return (rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / most).cast("int").alias("parts"))
+            .where((F.col("parts") > 1) & F.col(key).isNotNull()))
+
+
+def join_spread(rows: DataFrame, others: DataFrame, key: str, busy: DataFrame, count: int) -> DataFrame:
+    """Inner join of about ``count`` rows with ``others``, which has few rows for a ``key``, in tasks of bounded size.
+
+    The rows of a ``busy`` key (see :func:`busy_keys`) go to several tasks, and its rows of ``others`` to each of them.
+    """
+    tasks, parts = tasks_for(rows.sparkSession, count), F.coalesce("parts", F.lit(1))
+    dealt = (rows.join(F.broadcast(busy), key, "left")
+             .withColumn("_part", F.pmod(F.xxhash64(*rows.columns), parts).cast("int")).drop("parts"))
+    copied = (others.join(F.broadcast(busy), key, "left")
+              .withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts"))
+    return (dealt.repartition(tasks, key, "_part").join(copied.repartition(tasks, key, "_part"), [key, "_part"])
+            .drop("_part"))
+
+
 def running_sum(rows: DataFrame, groups: list[str], block: str, order: str, value: str, name: str) -> DataFrame:
     """Add column ``name``: the sum of ``value`` over the rows of the same group up to this one.
 

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from rentalmart.operators.sequencing import chain_members, last_before, next_after
+from rentalmart.operators.sequencing import busy_keys, chain_members, join_spread, last_before, next_after
 
 
 def _points_and_probes(spark, seed=3):
@@ -42,3 +42,14 @@ def test_chain_members_follows_pointers(spark, tmp_path):
             want.add(n)
             n = to[n]
     assert got == want
+
+
+def test_rows_of_a_busy_key_are_joined_in_several_tasks(spark):
+    rows = spark.range(3000).select("id", F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 50).alias("key"))
+    others = spark.createDataFrame([(k, f"{k}{x}") for k in range(40) for x in "ab"], "key long, value string")
+    busy = busy_keys(rows, "key", 100)
+    assert [tuple(r) for r in busy.collect()] == [(7, 16)]
+    found = join_spread(rows, others, "key", busy, len(rows.columns))
+    assert sorted(map(tuple, found.select("key", "id", "value").collect())) == sorted(
+        map(tuple, rows.join(others, "key").select("key", "id", "value").collect()))
+    assert found.where("key = 7").select(F.spark_partition_id()).distinct().count() > 1
