@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from rentalmart.sources.schemas import SOURCE_SCHEMAS
 from rentalmart.sources.tables import Sources
@@ -14,6 +15,12 @@ def hours(h: float) -> dt.datetime:
     return T0 + dt.timedelta(hours=h)
 
 
+def most_tasks(df) -> int:
+    """Tasks of the shuffle that has most of them, before adaptive execution."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return max(int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan))
+
+
 def table(spark, name: str, rows: list[dict]):
     schema = SOURCE_SCHEMAS[name]
     full = [tuple(r.get(f.name, _default(name, f.name)) for f in schema.fields) for r in rows]
