@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rentalmart.operators.demand import HOUSE_ACCOUNT
 from rentalmart.operators.sequencing import running_sum
+from rentalmart.session import tasks_for
 from rentalmart.sources.tables import Sources
 
 
@@ -21,20 +22,28 @@ def customer_visits(src: Sources, gap: str) -> DataFrame:
     without a start or an existing copy are left out.
     """
     who = ["customer_id", "store_id"]
-    paid = (src.payment.dropDuplicates(["payment_id"]).groupBy("rental_id").agg(F.sum("amount").alias("paid")))
+    tasks = tasks_for(src.spark, src.rental.count())
+    paid = (src.payment.where("rental_id IS NOT NULL").select("payment_id", "rental_id", "amount")
+            .repartition(tasks, "rental_id").dropDuplicates(["rental_id", "payment_id"])
+            .groupBy("rental_id").agg(F.sum("amount").alias("paid")))
     # Rentals that start at the same moment are one row from here on.
-    moments = (src.rental_distinct.where("rental_date IS NOT NULL").select("rental_id", "customer_id", "inventory_id", "rental_date")
-               .join(src.inventory.select("inventory_id", "store_id"), "inventory_id").join(paid, "rental_id", "left")
-               .groupBy(*who, "rental_date").agg(F.count(F.lit(1)).alias("rentals"), F.sum("paid").alias("paid"))
-               .withColumn("block", F.to_date("rental_date")))
+    moments = (src.rental.select("rental_id", "customer_id", "inventory_id", "rental_date")
+               .repartition(tasks, "rental_id").dropDuplicates(["rental_id"]).where("rental_date IS NOT NULL")
+               .join(paid, "rental_id", "left").join(src.inventory.select("inventory_id", "store_id"), "inventory_id")
+               .withColumn("block", F.to_date("rental_date")).repartition(tasks, *who, "block")
+               .groupBy(*who, "block", "rental_date").agg(F.count(F.lit(1)).alias("rentals"), F.sum("paid").alias("paid")))
     in_day = Window.partitionBy(*who, "block").orderBy("rental_date")
     days = moments.groupBy(*who, "block").agg(F.max("rental_date").alias("last"))
     days = days.select(*who, "block", F.lag("last").over(Window.partitionBy(*who).orderBy("block")).alias("day_before"))
     before = F.coalesce(F.lag("rental_date").over(in_day), "day_before")
     begins = F.coalesce(F.col("rental_date") > before + F.expr(f"INTERVAL {gap}"), F.lit(True)).cast("int")
-    marked = moments.join(days, [*who, "block"]).withColumn("begins", begins)
-    return (running_sum(marked, who, "block", "rental_date", "begins", "visit").groupBy(*who, "visit")
-            .agg(F.min("rental_date").alias("started"), F.max("rental_date").alias("ended"), F.sum("rentals").alias("rentals"),
+    marked = moments.join(days.repartition(tasks, *who, "block"), [*who, "block"]).withColumn("begins", begins)
+    # A visit may last for very many days, so those are summed up first.
+    of_day = (running_sum(marked, who, "block", "rental_date", "begins", "visit").groupBy(*who, "block", "visit")
+              .agg(F.min("rental_date").alias("started"), F.max("rental_date").alias("ended"), F.sum("rentals").alias("rentals"),
+                   F.sum("paid").alias("paid")))
+    return (of_day.repartition(tasks, *who, "visit").groupBy(*who, "visit")
+            .agg(F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("rentals").alias("rentals"),
                  F.coalesce(F.sum("paid"), F.lit(0)).cast("decimal(20,2)").alias("paid"))
             .drop("visit"))
 

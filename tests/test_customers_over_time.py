@@ -7,8 +7,9 @@ from itertools import combinations, product
 
 import pytest
 
-from helpers import hours, sources
+from helpers import hours, most_tasks, sources
 from mart_model import facts
+from rentalmart.operators import visits
 from rentalmart.operators.visits import customer_visits
 from rentalmart.plans import mart_jobs, rental_jobs
 from rentalmart.sources.tables import Sources
@@ -126,3 +127,9 @@ def test_forecast(spark, data_dir):
         errors += (found[store, day] - days[store, day]) ** 2
         plain_errors += (plain - days[store, day]) ** 2
     assert errors <= 1.1 * plain_errors
+
+
+def test_tasks_for_visits_grow_with_the_rentals(spark, small, monkeypatch):
+    monkeypatch.setattr(visits, "tasks_for", lambda spark, rows: rows // 100)
+    src = Sources(spark, small)
+    assert most_tasks(customer_visits(src, "6 hours")) == src.rental.count() // 100
