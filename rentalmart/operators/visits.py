@@ -14,6 +14,8 @@ from rentalmart.operators.sequencing import running_sum
 from rentalmart.session import tasks_for
 from rentalmart.sources.tables import Sources
 
+RENTALS_PER_TASK = 100_000
+
 
 def customer_visits(src: Sources, gap: str) -> DataFrame:
     """One row per visit of a customer to a store: started, ended, rentals and the amount paid for them.
@@ -59,10 +61,12 @@ def category_paths(src: Sources, least_share: float) -> DataFrame:
     """
     names = (src.film_category.select("film_id", "category_id").join(src.category.select("category_id", "name"), "category_id")
              .select("film_id", "name").distinct())
-    rented = (src.rental_distinct.where((F.col("customer_id") != HOUSE_ACCOUNT) & F.col("rental_date").isNotNull())
+    # All that follows is worked out customer by customer, so the rentals are dealt out once. A repeated one changes nothing.
+    tasks = tasks_for(src.spark, src.rental.count(), RENTALS_PER_TASK)
+    rented = (src.rental.where((F.col("customer_id") != HOUSE_ACCOUNT) & F.col("rental_date").isNotNull())
               .select("customer_id", "inventory_id", F.struct("rental_date", "rental_id").alias("at"))
               .join(src.inventory.select("inventory_id", "film_id"), "inventory_id").join(names, "film_id")
-              .select("customer_id", "name", "at"))
+              .select("customer_id", "name", "at").repartition(tasks, "customer_id"))
     ends = rented.groupBy("customer_id", "name").agg(F.min("at").alias("first"), F.max("at").alias("last"))
     pairs = (rented.join(ends.select("customer_id", F.col("name").alias("a"), "first"), "customer_id").where("at > first")
              .groupBy("customer_id", "a", F.col("name").alias("b")).agg(F.min("at").alias("at")))

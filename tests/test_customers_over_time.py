@@ -10,7 +10,7 @@ import pytest
 from helpers import hours, most_tasks, sources
 from mart_model import facts
 from rentalmart.operators import visits
-from rentalmart.operators.visits import customer_visits
+from rentalmart.operators.visits import category_paths, customer_visits
 from rentalmart.plans import mart_jobs, rental_jobs
 from rentalmart.sources.tables import Sources
 
@@ -129,6 +129,12 @@ def test_forecast(spark, data_dir):
     assert errors <= 1.1 * plain_errors
 
 
+def test_tasks_for_category_paths_grow_with_the_rentals(spark, small, monkeypatch):
+    src = Sources(spark, small)
+    monkeypatch.setattr(visits, "RENTALS_PER_TASK", 100)
+    assert most_tasks(category_paths(src, 0.2)) == -(-src.rental.count() // 100)
+
+
 def test_tasks_for_visits_grow_with_the_rentals(spark, small, monkeypatch):
     monkeypatch.setattr(visits, "tasks_for", lambda spark, rows: rows // 100)
     src = Sources(spark, small)
