@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentalmart.session import tasks_for
+
 VALUES = ["first_name", "last_name", "email"]
 LONG_LIST = 500
 
@@ -37,18 +39,26 @@ def misspelt_customers(patron: DataFrame) -> DataFrame:
     ``errors`` is the number of the three values that differ. Values are compared in lower case without blanks at
     their ends. A null never fits. Patrons that a sign-up would take for the same person are left out.
     """
-    clean = patron.select("customer_id", "store_id", *[F.lower(F.trim(F.col(x))).alias(x) for x in VALUES],
-                          F.struct("store_id", F.upper("first_name"), F.upper("last_name"), F.lower("email")).alias("identity"))
-    clean = clean.dropna(subset=VALUES)
-    listed = clean.withColumn("key", F.explode(_one_less(F.col("email"))))
+    def clean(name: str) -> Column:
+        return F.lower(F.trim(F.col(name)))
+
+    def identity(prefix: str = "") -> Column:
+        return F.struct(f"{prefix}store_id", F.upper(f"{prefix}first_name").alias("first"),
+                        F.upper(f"{prefix}last_name").alias("last"), F.lower(f"{prefix}email").alias("email"))
+
+    known = patron.select("customer_id", "store_id", *VALUES).dropna(subset=VALUES)
+    rows = known.agg(F.sum(F.char_length(clean("email")) + 1)).first()[0] or 0
+    listed = known.withColumn("key", F.explode(_one_less(clean("email"))))
     long = listed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LONG_LIST).select("key", F.lit(True).alias("long"))
-    names = F.when(F.col("long"), _one_less(F.col("last_name"))).otherwise(F.array(F.lit(0).cast("long")))
-    listed = listed.join(long, "key", "left").withColumn("name_key", F.explode(names)).drop("long")
-    other = listed.select("key", "name_key", *[F.col(x).alias(f"other_{x}") for x in ("customer_id", *VALUES, "identity")])
+    names = F.when(F.col("long"), _one_less(clean("last_name"))).otherwise(F.array(F.lit(0).cast("long")))
+    # The lists are shuffled once, for both sides of the join; at most one key in LONG_LIST rows is long.
+    listed = (listed.join(F.broadcast(long), "key", "left").withColumn("name_key", F.explode(names)).drop("long")
+              .repartition(tasks_for(patron.sparkSession, rows), "key", "name_key"))
+    other = listed.select("key", "name_key", *[F.col(x).alias(f"other_{x}") for x in known.columns])
     alike = F.lit(True)
     for value in reversed(VALUES):
-        alike = alike & one_error_apart(F.col(value), F.col(f"other_{value}"))
-    errors = sum((F.col(x) != F.col(f"other_{x}")).cast("int") for x in VALUES)
+        alike = alike & one_error_apart(clean(value), clean(f"other_{value}"))
+    errors = sum((clean(x) != clean(f"other_{x}")).cast("int") for x in VALUES)
     return (listed.join(other, ["key", "name_key"]).where(F.col("customer_id") < F.col("other_customer_id"))
-            .where((F.col("identity") != F.col("other_identity")) & alike)
+            .where((identity() != identity("other_")) & alike)
             .select("customer_id", F.col("other_customer_id").alias("other_id"), errors.alias("errors")).distinct())

@@ -65,5 +65,7 @@ def test_misspelt_patrons_equal_trying_all_errors(spark, monkeypatch):
                    for x in ("store_id", "first_name", "last_name", "email"))
         if not same and all(map(_apart, a, b)):
             wanted.add((one["customer_id"], other["customer_id"], sum(x != y for x, y in zip(a, b))))
-    found = misspelt.misspelt_customers(table(spark, "patron", patrons)).collect()
+    pairs = misspelt.misspelt_customers(table(spark, "patron", patrons))
+    found = pairs.collect()
+    assert "ReusedExchange" in pairs._jdf.queryExecution().executedPlan().toString()  # the lists are shuffled once
     assert len(found) == len(wanted) > 100 and {tuple(r) for r in found} == wanted
