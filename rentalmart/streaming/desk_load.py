@@ -34,24 +34,18 @@ LOAD_SCHEMA = T.StructType([
     T.StructField("named_by", T.LongType())])  # request_id of the checkout that gives the store
 
 
-def _look_up(rows: DataFrame, table: DataFrame, key: str, few: bool) -> DataFrame:
-    """Left join with a large table on its ``key``; ``few`` rows are sent to where the table is, which isn't shuffled then."""
-    if not few:
-        return rows.join(table.dropDuplicates([key]), key, "left")
-    named = table.join(F.broadcast(rows.select(key).distinct()), key, "left_semi").dropDuplicates([key])
-    return rows.join(F.broadcast(named), key, "left")
-
-
 def _batch_load(requests: DataFrame, src: Sources) -> DataFrame:
     """What one batch adds to the state; ``requests`` is a written table."""
-    few = requests.count() <= MOST_BROADCAST_ROWS
-    copies = src.inventory.select("inventory_id", F.col("store_id").alias("copy_store"))
-    rentals = src.rental.select("rental_id", F.col("inventory_id").alias("rented_copy"), F.lit(True).alias("is_known"))
-
+    copies = src.inventory.select("inventory_id", F.col("store_id").alias("copy_store")).dropDuplicates(["inventory_id"])
     signups = requests.where("kind = 'signup'").select("kind", "hour", "store_id", F.lit(None).cast("long").alias("rental_id"))
-    checkouts = _look_up(requests.where("kind = 'checkout'"), copies, "inventory_id", few)
-    returns = _look_up(requests.where("kind = 'return'"), rentals, "rental_id", few).withColumn("inventory_id", F.col("rented_copy"))
-    returns = _look_up(returns, copies, "inventory_id", few)
+    checkouts = requests.where("kind = 'checkout'").join(copies, "inventory_id", "left")
+    returns = requests.where("kind = 'return'").select("kind", "hour", "rental_id")
+    # The few rentals that come back are picked first, where the rental table is, which is read once and not shuffled.
+    ids = returns.select("rental_id").distinct()
+    rented = (src.rental.select("rental_id", "inventory_id", F.lit(True).alias("is_known"))
+              .join(F.broadcast(ids) if requests.count() <= MOST_BROADCAST_ROWS else ids, "rental_id", "left_semi")
+              .dropDuplicates(["rental_id"]))
+    returns = returns.join(rented.join(copies, "inventory_id", "left"), "rental_id", "left")
     placed = (signups
               .unionByName(checkouts.select("kind", "hour", F.col("copy_store").alias("store_id"),
                                             F.lit(None).cast("long").alias("rental_id")))
@@ -89,7 +83,8 @@ def load_batch_handler(src: Sources, state_dir: str):
         work = f"{state_dir}/work/batch={batch_id}-{uuid.uuid4().hex[:8]}"
         batch.select("request_id", "kind", "rental_id", "inventory_id", "store_id", hour.alias("hour")).write.parquet(work)
         if not tables.committed("load", batch_id):
-            tables.write(_batch_load(spark.read.parquet(work), src), "load", batch_id)
+            # Planned outside the stream's session, where even a small batch gets as many tasks as the ids seen.
+            tables.write(_batch_load(src.spark.read.parquet(work), src), "load", batch_id)
         remove_own_folder(spark, work)
 
     return handle

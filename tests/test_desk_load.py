@@ -5,11 +5,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import hours, sources, table
 from rentalmart.sources.schemas import SOURCE_SCHEMAS
 from rentalmart.sources.tables import Sources
-from rentalmart.streaming.desk_load import desk_load, stream_desk_load
+from rentalmart.streaming.desk_load import _batch_load, desk_load, stream_desk_load
 
 
 def _loads(rentals, inventory, log):
@@ -57,3 +58,10 @@ def test_a_return_before_its_checkouts(spark, tmp_path):
     for batch, store in zip(batches, (None, 20, 10), strict=True):
         assert _stream(spark, src, run, batch)[store, hours(0), "return"] == 1
     assert sum(_stream(spark, src, run, batches[0]).values()) == 3
+
+
+def test_a_batch_reads_the_rental_table_once(spark, data_dir):
+    src = Sources(spark, os.path.join(data_dir, "sf0.001"))
+    requests = src.desk_request.withColumn("hour", F.col("requested_at"))
+    plan = _batch_load(requests, src)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "return_date" in line for line in plan.splitlines()) == 1
