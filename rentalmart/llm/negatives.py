@@ -129,6 +129,14 @@ def _find_negatives(count: int, lowest: int, highest: int):
     return visit
 
 
+def with_positives(anchors: DataFrame, found: DataFrame) -> DataFrame:
+    """The anchors that have positives, with an array of these; ``found`` has a row for each positive."""
+    by_anchor = found.groupBy(F.col("anchor_id").alias("vec_id")).agg(
+        F.collect_list(F.struct(F.col("positive_id").alias("id"), F.col("positive_score").alias("score"))).alias("positives"))
+    # Vectors take far more memory than their files suggest, so none are broadcast.
+    return anchors.hint("merge").join(by_anchor, "vec_id")
+
+
 def hard_negatives(anchors: DataFrame, rows: DataFrame, positives: int = POSITIVES, negatives: int = NEGATIVES,
                    lowest: int = LOWEST_PERCENT, highest: int = HIGHEST_PERCENT, factor: int = FACTOR) -> DataFrame:
     """The hardest allowed negatives for each anchor and each of its positives.
@@ -164,10 +172,8 @@ def hard_negatives(anchors: DataFrame, rows: DataFrame, positives: int = POSITIV
     asked, others = written(clean(anchors), "anchors"), written(clean(rows), "rows")
     same_label = visit_all(asked, others, _FIELDS, _find_positives(positives))
     first = best(same_label, ["anchor_id"], positives, "positive_score", "positive_id")
-    by_anchor = first.groupBy(F.col("anchor_id").alias("vec_id")).agg(
-        F.collect_list(F.struct(F.col("positive_id").alias("id"), F.col("positive_score").alias("score"))).alias("positives"))
-    with_positives = written(asked.join(by_anchor, "vec_id"), "positives")
-    found = visit_all(with_positives, others,
+    known = written(with_positives(asked, first), "positives")
+    found = visit_all(known, others,
                       f"{_FIELDS}, negative_id long, negative_score long", _find_negatives(negatives, lowest, highest))
     return best(found, ["anchor_id", "positive_id"], negatives, "negative_score", "negative_id").select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

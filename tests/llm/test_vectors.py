@@ -95,3 +95,11 @@ def test_blocks_of_queries_are_not_broadcast(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
     assert found.count() == 200 * 3
+
+
+def test_anchors_are_not_broadcast(spark):
+    anchors = spark.createDataFrame([(i, 0, [i, 1]) for i in range(20)], "vec_id long, label long, numbers array<long>")
+    found = spark.createDataFrame([(3, 5, 7), (3, 6, 2), (4, 1, 9)], "anchor_id long, positive_id long, positive_score long")
+    joined = negatives.with_positives(anchors, found)
+    assert {r.vec_id: sorted(map(tuple, r.positives)) for r in joined.collect()} == {3: [(5, 7), (6, 2)], 4: [(1, 9)]}
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
